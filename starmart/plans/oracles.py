@@ -1,35 +1,34 @@
 """DuckDB SQL stating what each query returns, over the raw tables
-registered as views under their own names.  Used by the tests to check the
-Spark jobs.
+registered as views under their own names.  The tests compare the Spark jobs
+with it.
 
-Star-based queries share the CTEs in ``sql/star.sql``, which restate the
-dimension and fact rules in SQL; each query's own file holds its final
-SELECT.
+Queries over the star share the CTEs of ``sql/star.sql``, which restate the
+dimension, lookup, tariff and check rules in SQL; a query file that starts
+with the line ``-- over the star`` holds only its final SELECT.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-_STAR_BASED = "star_based"
+_MARK = "-- over the star"
 
 
-def _read(name: str) -> str:
-    return resources.files("starmart.plans").joinpath("sql", name).read_text()
+def _sql_files():
+    return resources.files("starmart.plans").joinpath("sql")
 
 
 def _load() -> dict[str, str]:
-    star = _read("star.sql").strip()
+    folder = _sql_files()
+    star = folder.joinpath("star.sql").read_text().strip()
     out = {}
-    for entry in sorted(resources.files("starmart.plans").joinpath("sql").iterdir()):
+    for entry in sorted(folder.iterdir(), key=lambda e: e.name):
         if not entry.name.endswith(".sql") or entry.name == "star.sql":
             continue
         body = entry.read_text().strip()
-        name = entry.name[:-4]
-        if body.startswith("-- over the star"):
-            body = f"{star},\n{body}" if body.lstrip("-").strip().startswith("over the star\n,") \
-                else f"{star}\n{body}"
-        out[name] = body
+        if body.startswith(_MARK):
+            body = star + "\n" + body[len(_MARK):].strip()
+        out[entry.name[:-4]] = body
     return out
 
 
