@@ -42,6 +42,7 @@ def add_surrogate_key(df: DataFrame, name: str, order_by: Sequence[str], *,
         (F.sum("_rows").over(Window.orderBy("_part")) - F.col("_rows")).alias("_offset"),
     )
     position = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), _ROW_BITS)
+    # The offsets have one row per partition, a size bounded by the plan.
     return (positioned.join(F.broadcast(offsets), "_part")
             .withColumn(name, (F.col("_offset") + position + F.lit(start)).cast("long"))
             .drop("_part", "_mono", "_offset"))
@@ -62,7 +63,7 @@ def key_stats(dim: DataFrame, on: Sequence[str], key: str,
 
 def lookup_key(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], key: str, *,
                status: str | None = None, carry: Sequence[str] = (),
-               broadcast_max_rows: int | None = None, unique: bool = False) -> DataFrame:
+               broadcast_max_rows: int = 0, unique: bool = False) -> DataFrame:
     """Resolve a natural key to a surrogate key, like a scalar subquery.
 
     Every row of ``fact`` is kept.  ``key`` is set when exactly one member of
@@ -71,21 +72,20 @@ def lookup_key(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], key: st
     says ``'resolved'``, ``'unresolved'`` (no member) or ``'ambiguous'``
     (several members).  A plain left join would instead multiply rows.
 
-    The lookup side has one row per natural key value; it is broadcast when
-    its size is checked to be small, otherwise the join is shuffled and
-    adaptive execution splits skewed keys.  ``unique`` declares that ``dim``
-    is already unique on ``on`` (as a dimension numbered at that grain is),
-    which saves the grouping step.  ``broadcast_max_rows=0`` never
-    broadcasts.
+    The lookup side has one row per natural key value.  By default the
+    planner chooses the join by its size estimate (broadcast under
+    ``spark.sql.autoBroadcastJoinThreshold``, else a shuffled join whose
+    skewed keys adaptive execution splits); ``broadcast_max_rows`` > 0
+    forces a broadcast after counting that the side has at most that many
+    rows.  ``unique`` declares that ``dim`` is already unique on ``on`` (as a
+    dimension numbered at that grain is), which saves the grouping step.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if unique:
         stats = dim.select(*keys, key, *carry).withColumn("_members", F.lit(1))
     else:
         stats = key_stats(dim, keys, key, carry)
-    if broadcast_max_rows is None:
-        stats = broadcast_if_small(stats)
-    elif broadcast_max_rows > 0:
+    if broadcast_max_rows > 0:
         stats = broadcast_if_small(stats, broadcast_max_rows)
     out = fact.join(stats, on=keys, how="left")
     if status:

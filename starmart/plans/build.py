@@ -1,16 +1,18 @@
 """Restartable, all-or-nothing builds of the star.
 
-A build writes its five tables (plus the staged viewer dimension) into its
-own folder named by the input snapshot.  Each finished table is recorded in
-the build's ``_completed`` log, so a run that stopped part way resumes with
-the next table, reusing the stored dimensions so keys stay consistent.  When
-every table exists the build is appended to the ``_published`` log; readers
-resolve the star through that log only, so they never combine a fact with
-another build's dimensions.
+A build writes its tables into its own folder named by the input snapshot
+(the exact set of input files).  A table counts as finished once Spark's
+output committer has written its ``_SUCCESS`` marker, so a run that stopped
+part way resumes with the first unfinished table and reuses the stored
+dimensions, which keeps every key consistent.  When all tables exist, a
+``_published`` marker table is written last; readers resolve a build through
+that marker only, so they never combine a fact with another build's
+dimensions.  Checking a marker lists files and runs no Spark job.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -25,50 +27,53 @@ from starmart.sources.tables import RawTables, read_raw_tables, refresh_table
 
 # Bumped whenever the layout or the rules of a build change, so a new
 # version never reuses tables written by an older one.
-BUILD_FORMAT = "star-v1"
+BUILD_FORMAT = "star-v2"
 
 STAR_TABLES = ("dim_participant", "dim_time", "dim_viewer", "fact_vote", "vote_quarantine")
 
-_COMPLETED = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("row_count", T.LongType()),
-])
 _PUBLISHED = T.StructType([
     T.StructField("snapshot", T.StringType()),
     T.StructField("root", T.StringType()),
     T.StructField("published_at", T.TimestampType()),
 ])
-_COUNTS = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("row_count", T.LongType()),
-])
 
 
-def _read_log(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame | None:
+def is_committed(spark: SparkSession, location: str) -> bool:
+    """Whether a table write at ``location`` finished (its ``_SUCCESS``
+    marker exists).  Only lists the folder."""
     try:
-        return spark.read.schema(schema).parquet(location)
+        spark.read.format("text").load(path_join(location, "_SUCCESS"))
+        return True
     except AnalysisException:
-        return None
-
-
-def _append(spark: SparkSession, location: str, schema: T.StructType, rows: list[tuple]) -> None:
-    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(location)
+        return False
 
 
 def star_snapshot(raw: RawTables) -> str:
     return snapshot_id(raw.frames(), salt=BUILD_FORMAT)
 
 
-def published_build(spark: SparkSession, out_dir: str, snapshot: str | None = None
-                    ) -> voting.StarTables | None:
-    """The latest published build (of ``snapshot``, when given), or None."""
-    log = _read_log(spark, path_join(out_dir, "_published"), _PUBLISHED)
-    if log is None:
-        return None
-    if snapshot is not None:
-        log = log.where(F.col("snapshot") == snapshot)
-    latest = log.orderBy(F.col("published_at").desc()).limit(1).collect()
-    return voting.StarTables(latest[0]["root"]) if latest else None
+def build_tables(out_dir: str, snapshot: str) -> voting.StarTables:
+    return voting.StarTables(path_join(out_dir, "builds", snapshot))
+
+
+def published_build(spark: SparkSession, out_dir: str, snapshot: str) -> voting.StarTables | None:
+    """The published build of ``snapshot``, or None when it is not complete."""
+    tables = build_tables(out_dir, snapshot)
+    return tables if is_committed(spark, tables.path("_published")) else None
+
+
+def table_counts(spark: SparkSession, tables: voting.StarTables) -> DataFrame:
+    """(table_name, row_count) of the five published tables, in one job when
+    collected; Parquet answers the counts from its footers."""
+    sources = {"dim_viewer": "stage_viewer"}
+    parts = [spark.read.parquet(tables.path(sources.get(name, name)))
+             .agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(name).alias("table_name"), "row_count")
+             for name in STAR_TABLES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def build_star(spark: SparkSession, raw: RawTables, out_dir: str) -> DataFrame:
@@ -78,50 +83,51 @@ def build_star(spark: SparkSession, raw: RawTables, out_dir: str) -> DataFrame:
     it again on the same input, or after a stop, leaves the same tables.
     """
     snapshot = star_snapshot(raw)
-    tables = voting.StarTables(path_join(out_dir, "builds", snapshot))
+    tables = build_tables(out_dir, snapshot)
     ensure_checkpoint_dir(spark, path_join(out_dir, "_checkpoints"))
-    log_path = tables.path("_completed")
-    log = _read_log(spark, log_path, _COMPLETED)
-    # The completion log has at most one row per table.
-    done = {r["table_name"]: r["row_count"] for r in log.collect()} if log is not None else {}
-
-    def finish(name: str) -> None:
-        count = spark.read.parquet(tables.path(name)).count()
-        _append(spark, log_path, _COMPLETED, [(name, count)])
-        done[name] = count
-
-    if "dim_participant" not in done:
-        refresh_table(voting.dim_participant(raw), tables.path("dim_participant"),
-                      schema=schemas.DIM_PARTICIPANT)
-        finish("dim_participant")
-    if "dim_time" not in done:
-        refresh_table(voting.dim_time(raw), tables.path("dim_time"), schema=schemas.DIM_TIME)
-        finish("dim_time")
-    if "stage_viewer" not in done:
-        refresh_table(voting.stage_viewer(raw), tables.path("stage_viewer"),
-                      schema=schemas.STAGE_VIEWER)
-        finish("stage_viewer")
-    if "dim_viewer" not in done:
+
+    def todo(*names: str) -> bool:
+        return not all(is_committed(spark, tables.path(n)) for n in names)
+
+    # The three dimensions are independent: their jobs run concurrently.
+    _concurrently([
+        lambda: todo("dim_participant") and refresh_table(
+            voting.dim_participant(raw), tables.path("dim_participant"),
+            schema=schemas.DIM_PARTICIPANT),
+        lambda: todo("dim_time") and refresh_table(
+            voting.dim_time(raw), tables.path("dim_time"), schema=schemas.DIM_TIME),
+        lambda: todo("stage_viewer") and refresh_table(
+            voting.stage_viewer(raw), tables.path("stage_viewer"), schema=schemas.STAGE_VIEWER),
+    ])
+    if todo("dim_viewer"):
         refresh_table(voting.publish_viewer(tables.read(spark, "stage_viewer")),
                       tables.path("dim_viewer"), schema=schemas.DIM_VIEWER)
-        finish("dim_viewer")
-    if not {"fact_vote", "vote_quarantine", "load_summary"} <= set(done):
+    if todo("fact_vote", "vote_quarantine", "load_summary"):
         with voting.classified_ballots(
                 raw.ballots,
                 tables.read(spark, "dim_participant"),
                 tables.read(spark, "dim_time"),
                 tables.read(spark, "stage_viewer")) as classified:
-            write_fact(voting.facts_of(classified), tables.path("fact_vote"))
-            refresh_table(voting.quarantine_of(classified), tables.path("vote_quarantine"))
-            refresh_table(voting.load_summary(classified), tables.path("load_summary"))
-        finish("fact_vote")
-        finish("vote_quarantine")
-        finish("load_summary")
-
-    if published_build(spark, out_dir, snapshot) is None:
-        _append(spark, path_join(out_dir, "_published"), _PUBLISHED,
-                [(snapshot, tables.root, datetime.now(timezone.utc))])
-    return spark.createDataFrame([(name, int(done[name])) for name in STAR_TABLES], _COUNTS)
+            # Three writes over the same persisted rows, run concurrently.
+            _concurrently([
+                lambda: write_fact(voting.facts_of(classified), tables.path("fact_vote")),
+                lambda: refresh_table(voting.quarantine_of(classified),
+                                      tables.path("vote_quarantine")),
+                lambda: refresh_table(voting.load_summary(classified),
+                                      tables.path("load_summary")),
+            ])
+    if todo("_published"):
+        (spark.createDataFrame([(snapshot, tables.root, datetime.now(timezone.utc))], _PUBLISHED)
+         .coalesce(1).write.mode("overwrite").parquet(tables.path("_published")))
+    return table_counts(spark, tables)
+
+
+def _concurrently(steps) -> None:
+    """Run independent steps, each submitting its own Spark jobs, in threads;
+    re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
 
 
 def write_fact(facts: DataFrame, location: str) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,9 +43,11 @@ def strict_fact_load(spark: SparkSession, raw: RawTables, out_dir: str, *,
     dimensions and the fact written under ``out_dir``; otherwise nothing is
     written and :class:`LoadRejected` carries the counts (or the result says
     ``written=False`` when ``raise_on_failure`` is off)."""
-    participants = voting.dim_participant(raw)
-    times = voting.dim_time(raw)
-    viewers = voting.stage_viewer(raw)
+    # Numbering the three dimensions runs their (independent) jobs concurrently.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        futures = [pool.submit(fn, raw) for fn in
+                   (voting.dim_participant, voting.dim_time, voting.stage_viewer)]
+        participants, times, viewers = [f.result() for f in futures]
     with voting.classified_ballots(raw.ballots, participants, times, viewers) as classified:
         # Seven numbers: the only rows brought back to the client.
         counts = {r["check_name"]: int(r["flagged_rows"])

@@ -55,8 +55,7 @@ FACT_COLUMNS = [f.name for f in schemas.FACT_VOTE.fields]
 
 def participant_rows(raw: RawTables) -> DataFrame:
     """Registered acts with their home county name; unknown counties drop out."""
-    counties = broadcast_if_small(
-        raw.counties.select("county_id", F.col("county_name").alias("participant_county")))
+    counties = raw.counties.select("county_id", F.col("county_name").alias("participant_county"))
     return (raw.performers.select("participant_name", "county_id")
             .join(counties, "county_id", "inner")
             .select("participant_name", "participant_county"))
@@ -70,7 +69,7 @@ def dim_participant(raw: RawTables) -> DataFrame:
 
 def time_members(raw: RawTables) -> DataFrame:
     """Distinct (edition_year, vote_date) of ballots from editions on record."""
-    editions = broadcast_if_small(raw.editions.select("edition_year").distinct())
+    editions = raw.editions.select("edition_year").distinct()
     return (raw.ballots.select("edition_year", "vote_date").distinct()
             .join(editions, "edition_year", "left_semi"))
 
@@ -85,10 +84,8 @@ def viewer_members(raw: RawTables) -> DataFrame:
     band and county, with the labels the dimension publishes."""
     voted = (raw.ballots.where(F.col("viewer_id").isNotNull())
              .select("viewer_id", "vote_category").distinct())
-    ages = broadcast_if_small(
-        raw.age_bands.select("age_group_id", F.col("age_group_desc").alias("viewer_age_group")))
-    counties = broadcast_if_small(
-        raw.counties.select("county_id", F.col("county_name").alias("viewer_county")))
+    ages = raw.age_bands.select("age_group_id", F.col("age_group_desc").alias("viewer_age_group"))
+    counties = raw.counties.select("county_id", F.col("county_name").alias("viewer_county"))
     return (voted.join(raw.audience.select("viewer_id", "age_group_id", "county_id"), "viewer_id")
             .join(ages, "age_group_id")
             .join(counties, "county_id")
@@ -114,7 +111,13 @@ def publish_viewer(staged: DataFrame) -> DataFrame:
 def resolve_ballots(ballots: DataFrame, participants: DataFrame, times: DataFrame,
                     viewers: DataFrame) -> DataFrame:
     """Every ballot row with its three key lookups, the per-check flags of
-    the lookups and widths, and its tariff price."""
+    the lookups and widths, and its tariff price.
+
+    The lookup sides have one row per natural key.  Spark broadcasts them
+    when their size estimate is under ``spark.sql.autoBroadcastJoinThreshold``
+    (and adaptive execution re-checks actual sizes); a large viewer
+    dimension is instead joined by shuffle, with skewed keys split.
+    """
     b = ballots.select(*BALLOT_COLUMNS)
     b = lookup_key(b, participants.select("participant_name", "participant_sk"),
                    "participant_name", "participant_sk", status="_p")
