@@ -10,13 +10,16 @@ build of the same input, building it first when there is none.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.operators import graph
 from starmart.operators.checks import orphans
 from starmart.plans import ballots as ballot_plans
-from starmart.plans import docstore, reports, voting
+from starmart.plans import corrections, docstore, estimates, reports, voting
 from starmart.plans.build import build_star as run_star_build
 from starmart.plans.build import ensure_star
 from starmart.plans.strict import strict_fact_load
@@ -24,6 +27,7 @@ from starmart.runtime import ensure_checkpoint_dir, output_root, path_join, snap
 from starmart.sources import schemas
 from starmart.sources.documents import read_documents, write_documents
 from starmart.sources.tables import read_raw, read_raw_tables, refresh_table, write_clustered
+from starmart.streaming import ballots as streams
 
 
 def _run_dir(spark: SparkSession, job: str, frames: list[DataFrame]) -> str:
@@ -329,3 +333,120 @@ def repeat_voting_days(spark: SparkSession, input_dir: str) -> DataFrame:
 def hourly_vote_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     current = ballot_plans.latest_ballot_versions(read_raw(spark, input_dir, "ballots"))
     return ballot_plans.hourly_vote_profile(current)
+
+
+# --------------------------------------------------------------------------
+# Landing, corrections and estimates
+# --------------------------------------------------------------------------
+
+def _feed_dirs(spark: SparkSession, job: str, input_dir: str) -> tuple[str, str]:
+    """(output folder, checkpoint folder) of a feed job.  Named by the source
+    folder, not its files, so later runs resume and take in new arrivals."""
+    root = output_root(spark)
+    ensure_checkpoint_dir(spark, path_join(root, "_checkpoints"))
+    base = path_join(root, "feeds", job, hashlib.sha1(input_dir.encode()).hexdigest()[:16])
+    return path_join(base, "table"), path_join(base, "_checkpoint")
+
+
+def ingest_ballots(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Land the raw ballot files in a typed table partitioned by edition
+    year, exactly once per input row however often it is rerun."""
+    landing, checkpoint = _feed_dirs(spark, "ingest_ballots", input_dir)
+    streams.land_ballots(spark, input_dir, landing, checkpoint, pattern="ballots.parquet")
+    return streams.read_landed(spark, landing)
+
+
+def merge_ballot_corrections(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Merge the feed, one arrival batch at a time, into a current-ballots
+    table; batches merged before are skipped on a rerun."""
+    table, _ = _feed_dirs(spark, "merge_ballot_corrections", input_dir)
+    return corrections.merge_arrivals(spark, read_raw(spark, input_dir, "ballots"), table)
+
+
+def approx_distinct_viewers_by_edition(spark: SparkSession, input_dir: str) -> DataFrame:
+    return estimates.distinct_viewers_by_edition(read_raw(spark, input_dir, "ballots"))
+
+
+def approx_distinct_viewers_per_participant(spark: SparkSession, input_dir: str) -> DataFrame:
+    return estimates.distinct_viewers_per_participant(read_raw(spark, input_dir, "ballots"))
+
+
+def approx_votes_per_viewer_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
+    return estimates.votes_per_viewer_quantiles(read_raw(spark, input_dir, "ballots"))
+
+
+def approx_heavy_hitter_participants(spark: SparkSession, input_dir: str) -> DataFrame:
+    return estimates.heavy_hitter_participants(read_raw(spark, input_dir, "ballots"), 0.01)
+
+
+def vote_ring_components(spark: SparkSession, input_dir: str) -> DataFrame:
+    root = output_root(spark)
+    ensure_checkpoint_dir(spark, path_join(root, "_checkpoints"))
+    return estimates.vote_ring_components(read_raw(spark, input_dir, "ballots"), min_ballots=20)
+
+
+def sampled_income_estimate(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Income per edition and viewer county from a 10% sample of facts."""
+    star = _star(spark, input_dir).star(spark)
+    facts = star.flatten(["edition_year", "viewer_county", "cost"])
+    return estimates.sampled_income(facts, fraction=0.1, seed=17)
+
+
+# --------------------------------------------------------------------------
+# Streaming jobs, run until the feed that has arrived is consumed
+# --------------------------------------------------------------------------
+
+_FEED = "ballots.parquet"
+
+
+def stream_ingest_ballots(spark: SparkSession, input_dir: str) -> DataFrame:
+    landing, checkpoint = _feed_dirs(spark, "stream_ingest_ballots", input_dir)
+    streams.land_ballots(spark, input_dir, landing, checkpoint, pattern=_FEED, files_per_batch=1)
+    return streams.read_landed(spark, landing)
+
+
+def stream_current_ballots(spark: SparkSession, input_dir: str) -> DataFrame:
+    table, checkpoint = _feed_dirs(spark, "stream_current_ballots", input_dir)
+    streams.current_ballots(spark, input_dir, table, checkpoint, pattern=_FEED)
+    return streams.read_current(spark, table)
+
+
+def stream_votes_per_minute(spark: SparkSession, input_dir: str) -> DataFrame:
+    out, checkpoint = _feed_dirs(spark, "stream_votes_per_minute", input_dir)
+    streams.votes_per_minute(spark, input_dir, out, checkpoint, pattern=_FEED)
+    group = [T.StructField("window_start", T.TimestampType()),
+             T.StructField("vote_mode", T.StringType())]
+    return streams.read_counts(spark, out, group).select("window_start", "vote_mode", "ballots")
+
+
+def stream_live_leaderboard(spark: SparkSession, input_dir: str) -> DataFrame:
+    out, checkpoint = _feed_dirs(spark, "stream_live_leaderboard", input_dir)
+    streams.live_leaderboard(spark, input_dir, out, checkpoint, pattern=_FEED)
+    return streams.read_leaderboard(spark, out)
+
+
+def stream_burst_voters(spark: SparkSession, input_dir: str) -> DataFrame:
+    out, checkpoint = _feed_dirs(spark, "stream_burst_voters", input_dir)
+    streams.burst_voters(spark, input_dir, out, checkpoint, pattern=_FEED)
+    return streams.read_bursts(spark, out)
+
+
+def stream_income_by_edition(spark: SparkSession, input_dir: str) -> DataFrame:
+    out, checkpoint = _feed_dirs(spark, "stream_income_by_edition", input_dir)
+    streams.income_by_edition(spark, input_dir, out, checkpoint, pattern=_FEED)
+    return streams.read_income(spark, out)
+
+
+def stream_late_ballot_alerts(spark: SparkSession, input_dir: str) -> DataFrame:
+    out, checkpoint = _feed_dirs(spark, "stream_late_ballot_alerts", input_dir)
+    streams.late_ballot_alerts(spark, input_dir, out, checkpoint, pattern=_FEED)
+    return streams.read_alerts(spark, out)
+
+
+def stream_unknown_participants(spark: SparkSession, input_dir: str) -> DataFrame:
+    out, checkpoint = _feed_dirs(spark, "stream_unknown_participants", input_dir)
+    streams.unknown_participants(spark, input_dir, read_raw(spark, input_dir, "performers"),
+                                 out, checkpoint, pattern=_FEED)
+    group = [T.StructField("participant_name", T.StringType())]
+    return streams.read_counts(spark, out, group).select("participant_name", "ballots",
+                                                         "first_received")

@@ -14,21 +14,28 @@ from importlib import resources
 _MARK = "-- over the star"
 
 
-def _sql_files():
-    return resources.files("starmart.plans").joinpath("sql")
+# Packages whose ``sql`` folder holds statements of their queries' results.
+_PACKAGES = ("starmart.plans", "starmart.streaming")
+
+
+def over_star(body: str) -> str:
+    """A statement whose body may use the star CTEs of ``sql/star.sql``."""
+    body = body.strip()
+    if body.startswith(_MARK):
+        body = body[len(_MARK):].strip()
+    star = resources.files("starmart.plans").joinpath("sql", "star.sql").read_text().strip()
+    return star + "\n" + body
 
 
 def _load() -> dict[str, str]:
-    folder = _sql_files()
-    star = folder.joinpath("star.sql").read_text().strip()
     out = {}
-    for entry in sorted(folder.iterdir(), key=lambda e: e.name):
-        if not entry.name.endswith(".sql") or entry.name == "star.sql":
-            continue
-        body = entry.read_text().strip()
-        if body.startswith(_MARK):
-            body = star + "\n" + body[len(_MARK):].strip()
-        out[entry.name[:-4]] = body
+    for package in _PACKAGES:
+        folder = resources.files(package).joinpath("sql")
+        for entry in sorted(folder.iterdir(), key=lambda e: e.name):
+            if not entry.name.endswith(".sql") or entry.name == "star.sql":
+                continue
+            body = entry.read_text().strip()
+            out[entry.name[:-4]] = over_star(body) if body.startswith(_MARK) else body
     return out
 
 
