@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from starmart.plans import voting
 from starmart.runtime import ensure_checkpoint_dir, path_join, snapshot_id
 from starmart.sources import schemas
-from starmart.sources.tables import RawTables, read_raw_tables, refresh_table
+from starmart.sources.tables import RawTables, read_raw_tables, refresh_table, write_clustered
 
 # Bumped whenever the layout or the rules of a build change, so a new
 # version never reuses tables written by an older one.
@@ -131,11 +131,15 @@ def _concurrently(steps) -> None:
 
 
 def write_fact(facts: DataFrame, location: str) -> None:
-    """Store facts partitioned by edition_year.  Sorting each task's rows by
-    edition first means one open file per edition at a time."""
-    (facts.select(*voting.FACT_COLUMNS)
-     .sortWithinPartitions("edition_year", "viewer_sk", "participant_sk")
-     .write.mode("overwrite").partitionBy("edition_year").parquet(location))
+    """Store facts partitioned by edition_year, each folder holding few large
+    files sorted by viewer and participant.
+
+    Rows are range-partitioned on (edition, viewer, participant).  Key triples
+    are unique in the fact, so no range can hold a hot group, whatever share
+    of the votes one edition, viewer or act has.
+    """
+    write_clustered(facts.select(*voting.FACT_COLUMNS), location, partition_by=["edition_year"],
+                    sort_by=["viewer_sk", "participant_sk"])
 
 
 def ensure_star(spark: SparkSession, input_dir: str, out_dir: str) -> voting.StarTables:

@@ -21,7 +21,7 @@ from starmart.operators.checks import orphans
 from starmart.plans import ballots as ballot_plans
 from starmart.plans import corrections, docstore, estimates, reports, voting
 from starmart.plans.build import build_star as run_star_build
-from starmart.plans.build import ensure_star
+from starmart.plans.build import ensure_star, published_build, star_snapshot
 from starmart.plans.strict import strict_fact_load
 from starmart.runtime import ensure_checkpoint_dir, output_root, path_join, snapshot_id
 from starmart.sources import schemas
@@ -79,7 +79,13 @@ def load_fact_vote(spark: SparkSession, input_dir: str) -> DataFrame:
     every count is zero."""
     raw = read_raw_tables(spark, input_dir)
     out = _run_dir(spark, "strict_load", raw.frames())
-    return strict_fact_load(spark, raw, out, raise_on_failure=False).checks
+    # A published build of the same input already holds these dimensions.
+    built = published_build(spark, output_root(spark), star_snapshot(raw))
+    dimensions = None if built is None else (
+        built.read(spark, "dim_participant"), built.read(spark, "dim_time"),
+        built.read(spark, "stage_viewer"))
+    return strict_fact_load(spark, raw, out, raise_on_failure=False,
+                            dimensions=dimensions).checks
 
 
 def load_fact_vote_quarantine(spark: SparkSession, input_dir: str) -> DataFrame:

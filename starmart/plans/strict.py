@@ -37,17 +37,26 @@ class StrictLoadResult:
 
 
 def strict_fact_load(spark: SparkSession, raw: RawTables, out_dir: str, *,
-                     raise_on_failure: bool = True) -> StrictLoadResult:
+                     raise_on_failure: bool = True,
+                     dimensions: tuple[DataFrame, DataFrame, DataFrame] | None = None
+                     ) -> StrictLoadResult:
     """Build the dimensions, resolve and price every ballot, and count each
     check's flagged rows.  Only when every count is zero are the three
     dimensions and the fact written under ``out_dir``; otherwise nothing is
     written and :class:`LoadRejected` carries the counts (or the result says
-    ``written=False`` when ``raise_on_failure`` is off)."""
-    # Numbering the three dimensions runs their (independent) jobs concurrently.
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        futures = [pool.submit(fn, raw) for fn in
-                   (voting.dim_participant, voting.dim_time, voting.stage_viewer)]
-        participants, times, viewers = [f.result() for f in futures]
+    ``written=False`` when ``raise_on_failure`` is off).
+
+    ``dimensions`` may pass (participants, times, staged viewers) already
+    built from the same input, for example by a published star build; they
+    are then only read.
+    """
+    if dimensions is None:
+        # Numbering the three dimensions runs their independent jobs concurrently.
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            futures = [pool.submit(fn, raw) for fn in
+                       (voting.dim_participant, voting.dim_time, voting.stage_viewer)]
+            dimensions = tuple(f.result() for f in futures)
+    participants, times, viewers = dimensions
     with voting.classified_ballots(raw.ballots, participants, times, viewers) as classified:
         # Seven numbers: the only rows brought back to the client.
         counts = {r["check_name"]: int(r["flagged_rows"])
