@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from starmart.operators import graph
 from starmart.operators.checks import orphans
 from starmart.plans import ballots as ballot_plans
-from starmart.plans import corrections, docstore, estimates, reports, voting
+from starmart.plans import behaviour, corrections, docstore, estimates, reports, voting
 from starmart.plans.build import build_star as run_star_build
 from starmart.plans.build import ensure_star, published_build, star_snapshot
 from starmart.plans.strict import strict_fact_load
@@ -456,3 +456,28 @@ def stream_unknown_participants(spark: SparkSession, input_dir: str) -> DataFram
     group = [T.StructField("participant_name", T.StringType())]
     return streams.read_counts(spark, out, group).select("participant_name", "ballots",
                                                          "first_received")
+
+
+# --------------------------------------------------------------------------
+# Viewer behaviour
+# --------------------------------------------------------------------------
+
+def _viewer_features(spark: SparkSession, input_dir: str) -> DataFrame:
+    current = ballot_plans.latest_ballot_versions(read_raw(spark, input_dir, "ballots"))
+    return behaviour.viewer_features(current, read_raw(spark, input_dir, "audience"))
+
+
+def bot_voter_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per viewer, a 0-1 score of likely automated voting and its features."""
+    return behaviour.bot_scores(_viewer_features(spark, input_dir), burst_limit=20)
+
+
+def viewer_segments(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per viewer, a behaviour segment from k-means over voting features."""
+    return behaviour.segments(_viewer_features(spark, input_dir), k=5, seed=7)
+
+
+def vote_volume_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Daily ballots and income forecast for the edition after the latest one."""
+    current = ballot_plans.latest_ballot_versions(read_raw(spark, input_dir, "ballots"))
+    return behaviour.forecast(behaviour.daily_volume(current))
