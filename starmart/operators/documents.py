@@ -37,12 +37,12 @@ def field_value(doc: Column, field: str) -> Column:
     return F.variant_get(doc, _path(field), "variant")
 
 
-def json_kind(value: Column) -> Column:
-    """'null', 'integer', 'decimal', 'number', 'string', 'boolean', 'object'
-    or 'array' for a VARIANT value, SQL NULL for a missing one."""
-    schema = F.schema_of_variant(value)
-    return (F.when(value.isNull(), F.lit(None))
-            .when(F.is_variant_null(value), F.lit("null"))
+def kind_of(schema: Column) -> Column:
+    """The JSON kind named by a ``schema_of_variant`` string: 'null',
+    'integer', 'decimal', 'number', 'string', 'boolean', 'object', 'array';
+    SQL NULL for a missing value."""
+    return (F.when(schema.isNull(), F.lit(None))
+            .when(schema == "VOID", F.lit("null"))
             .when(schema.isin(*_INTEGER_KINDS), F.lit("integer"))
             .when(schema.startswith("DECIMAL"), F.lit("decimal"))
             .when(schema.isin("DOUBLE", "FLOAT"), F.lit("number"))
@@ -53,22 +53,27 @@ def json_kind(value: Column) -> Column:
             .otherwise(F.lit("other")))
 
 
-def _is_integral(value: Column) -> Column:
-    kind = json_kind(value)
-    integral_decimal = (kind == "decimal") & F.schema_of_variant(value).endswith(",0)")
-    return (kind == "integer") | integral_decimal
+def json_kind(value: Column) -> Column:
+    """The JSON kind of a VARIANT value (see :func:`kind_of`)."""
+    return kind_of(F.schema_of_variant(value))
+
+
+def _matches(kind: Column, schema: Column, data_type: T.DataType) -> Column:
+    """Whether a value of ``kind`` is what ``data_type`` reads: integral
+    numbers for integer types, any number for doubles, strings for text,
+    booleans for booleans."""
+    want = _KIND_OF[data_type]
+    if want == "integer":
+        return (kind == "integer") | ((kind == "decimal") & schema.endswith(",0)"))
+    if want == "number":
+        return kind.isin("integer", "decimal", "number")
+    return kind == want
 
 
 def has_kind(value: Column, data_type: T.DataType) -> Column:
-    """Whether a VARIANT value is of the JSON kind that ``data_type`` reads:
-    integral numbers for integer types, any number for doubles, strings for
-    text, booleans for booleans."""
-    kind = _KIND_OF[data_type]
-    if kind == "integer":
-        return _is_integral(value)
-    if kind == "number":
-        return json_kind(value).isin("integer", "decimal", "number")
-    return json_kind(value) == kind
+    """Whether a VARIANT value is of the JSON kind that ``data_type`` reads."""
+    schema = F.schema_of_variant(value)
+    return _matches(kind_of(schema), schema, data_type)
 
 
 def typed_field(doc: Column, field: str, data_type: T.DataType) -> Column:
@@ -79,18 +84,39 @@ def typed_field(doc: Column, field: str, data_type: T.DataType) -> Column:
                   F.try_variant_get(doc, _path(field), data_type.simpleString()))
 
 
+def with_fields(parsed: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Valid documents with, per field ``f``, its VARIANT value ``__v_f`` and
+    the ``schema_of_variant`` string of that value ``__s_f``.
+
+    Each value is extracted once and its kind computed once; the later
+    projections only read those columns.
+    """
+    docs = parsed.where(F.col("_status") == "document")
+    values = docs.select(*keep, "_doc", *[field_value(F.col("_doc"), f).alias(f"__v_{f}")
+                                          for f in fields])
+    return values.select("*", *[F.schema_of_variant(F.col(f"__v_{f}")).alias(f"__s_{f}")
+                                for f in fields])
+
+
+def _typed(field: str, data_type: T.DataType) -> Column:
+    value, schema = F.col(f"__v_{field}"), F.col(f"__s_{field}")
+    return F.when(_matches(kind_of(schema), schema, data_type),
+                  F.try_variant_get(value, "$", data_type.simpleString()))
+
+
 def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
     """Add ``_doc`` (the body as VARIANT, NULL when not valid JSON) and
     ``_status``: 'document', 'deleted' (an object whose ``_deleted`` is
     true) or 'invalid' (not JSON, or JSON that is not an object)."""
-    doc = F.try_parse_json(F.col(body))
-    parsed = df.withColumn("_doc", doc)
-    is_object = F.schema_of_variant(F.col("_doc")).startswith("OBJECT")
+    parsed = df.withColumn("_doc", F.try_parse_json(F.col(body)))
+    # Valid JSON text that starts with a brace is an object.
+    is_object = F.ltrim(F.col(body)).startswith("{")
+    deleted_value = field_value(F.col("_doc"), "_deleted")
     deleted = F.coalesce(
-        F.when(has_kind(field_value(F.col("_doc"), "_deleted"), T.BooleanType()),
-               F.try_variant_get(F.col("_doc"), _path("_deleted"), "boolean")),
+        (F.schema_of_variant(deleted_value) == "BOOLEAN")
+        & F.try_variant_get(deleted_value, "$", "boolean"),
         F.lit(False))
-    status = (F.when(F.col("_doc").isNull() | ~F.coalesce(is_object, F.lit(False)), F.lit("invalid"))
+    status = (F.when(F.col("_doc").isNull() | ~is_object, F.lit("invalid"))
               .when(deleted, F.lit("deleted"))
               .otherwise(F.lit("document")))
     return parsed.withColumn("_status", status)
@@ -98,17 +124,15 @@ def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
 
 def typed_documents(parsed: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
     """Valid, non-deleted documents with every ``schema`` field read strictly."""
-    docs = parsed.where(F.col("_status") == "document")
-    return docs.select(*keep, *[typed_field(F.col("_doc"), f.name, f.dataType).alias(f.name)
-                                for f in schema.fields])
+    staged = with_fields(parsed, schema.fieldNames(), keep)
+    return staged.select(*keep, *[_typed(f.name, f.dataType).alias(f.name) for f in schema.fields])
 
 
-def _truthy(value: Column) -> Column:
-    """JavaScript truthiness of a present VARIANT value."""
-    kind = json_kind(value)
-    as_double = F.try_variant_get(value, "$", "double")
+def _truthy_value(value: Column, kind: Column) -> Column:
+    """JavaScript truthiness of a present VARIANT value of a known kind."""
     return (F.when(kind.isNull() | (kind == "null"), F.lit(False))
-            .when(kind.isin("integer", "decimal", "number"), F.coalesce(as_double != 0, F.lit(True)))
+            .when(kind.isin("integer", "decimal", "number"),
+                  F.coalesce(F.try_variant_get(value, "$", "double") != 0, F.lit(True)))
             .when(kind == "string", F.coalesce(F.length(F.try_variant_get(value, "$", "string")) > 0,
                                                F.lit(False)))
             .when(kind == "boolean", F.coalesce(F.try_variant_get(value, "$", "boolean"),
@@ -125,12 +149,12 @@ def keyed_view(parsed: DataFrame, key_field: str, values: Mapping[str, tuple[str
     text "2020" are different keys.  ``values`` maps an output column to the
     (document field, type) it is read from.
     """
-    docs = parsed.where(F.col("_status") == "document")
-    key = field_value(F.col("_doc"), key_field)
-    return (docs.where(_truthy(key))
+    fields = list(dict.fromkeys([key_field, *[src for src, _ in values.values()]]))
+    staged = with_fields(parsed, fields, keep=[id_column])
+    key, key_schema = F.col(f"__v_{key_field}"), F.col(f"__s_{key_field}")
+    return (staged.where(_truthy_value(key, kind_of(key_schema)))
             .select(F.col(id_column).alias("id"), F.to_json(key).alias("key_json"),
-                    *[typed_field(F.col("_doc"), src, t).alias(out)
-                      for out, (src, t) in values.items()]))
+                    *[_typed(src, t).alias(out) for out, (src, t) in values.items()]))
 
 
 def json_key(value: Any) -> str:
@@ -144,17 +168,17 @@ def view_lookup(view: DataFrame, key: Any) -> DataFrame:
     return view.where(F.col("key_json") == F.lit(json_key(key)))
 
 
-def _equals_json(value: Column, literal: Any) -> Column:
-    """Type-strict equality of a VARIANT value with a Python literal."""
+def _equals_json(value: Column, kind: Column, literal: Any) -> Column:
+    """Type-strict equality of a VARIANT value of a known kind with a literal."""
     if isinstance(literal, bool):
-        return (json_kind(value) == "boolean") & (F.try_variant_get(value, "$", "boolean") == literal)
+        return (kind == "boolean") & (F.try_variant_get(value, "$", "boolean") == literal)
     if isinstance(literal, (int, float)):
-        return (json_kind(value).isin("integer", "decimal", "number")
+        return (kind.isin("integer", "decimal", "number")
                 & (F.try_variant_get(value, "$", "double") == F.lit(float(literal))))
     if isinstance(literal, str):
-        return (json_kind(value) == "string") & (F.try_variant_get(value, "$", "string") == literal)
+        return (kind == "string") & (F.try_variant_get(value, "$", "string") == literal)
     if literal is None:
-        return json_kind(value) == "null"
+        return kind == "null"
     raise TypeError(f"unsupported selector value {literal!r}")
 
 
@@ -165,34 +189,35 @@ def find(parsed: DataFrame, selector: Mapping[str, Any], fields: Mapping[str, T.
 
     All matches are returned; there is no page limit.
     """
-    docs = parsed.where(F.col("_status") == "document")
+    names = list(dict.fromkeys([*selector, *fields]))
+    staged = with_fields(parsed, names, keep)
     cond = F.lit(True)
     for name, literal in selector.items():
-        cond = cond & F.coalesce(_equals_json(field_value(F.col("_doc"), name), literal),
-                                 F.lit(False))
-    return docs.where(cond).select(*keep, *[typed_field(F.col("_doc"), f, t).alias(f)
-                                            for f, t in fields.items()])
+        kind = kind_of(F.col(f"__s_{name}"))
+        cond = cond & F.coalesce(_equals_json(F.col(f"__v_{name}"), kind, literal), F.lit(False))
+    return staged.where(cond).select(*keep, *[_typed(f, t).alias(f) for f, t in fields.items()])
 
 
 def field_coverage(parsed: DataFrame, schema: T.StructType) -> DataFrame:
     """Per declared field: documents holding it with a value of its kind
     (present), as JSON null, without it (missing), or with another kind."""
-    docs = parsed.where(F.col("_status") == "document")
+    staged = with_fields(parsed, schema.fieldNames())
+    states = ("present", "null_value", "missing", "wrong_type")
     aggs = []
     for f in schema.fields:
-        value = field_value(F.col("_doc"), f.name)
-        state = (F.when(value.isNull(), F.lit("missing"))
-                 .when(F.is_variant_null(value), F.lit("null_value"))
-                 .when(has_kind(value, f.dataType), F.lit("present"))
+        sch = F.col(f"__s_{f.name}")
+        kind = kind_of(sch)
+        state = (F.when(kind.isNull(), F.lit("missing"))
+                 .when(kind == "null", F.lit("null_value"))
+                 .when(_matches(kind, sch, f.dataType), F.lit("present"))
                  .otherwise(F.lit("wrong_type")))
-        for s in ("present", "null_value", "missing", "wrong_type"):
-            aggs.append(F.count(F.when(state == s, F.lit(1))).alias(f"{f.name}__{s}"))
+        for s_ in states:
+            aggs.append(F.count(F.when(state == s_, F.lit(1))).alias(f"{f.name}__{s_}"))
     # One aggregate pass over the collection; the single result row is
     # reshaped into one row per field.
-    wide = docs.agg(*aggs)
+    wide = staged.agg(*aggs)
     rows = F.array(*[
         F.struct(F.lit(f.name).alias("field"),
-                 *[F.col(f"`{f.name}__{s}`").alias(s)
-                   for s in ("present", "null_value", "missing", "wrong_type")])
+                 *[F.col(f"`{f.name}__{s_}`").alias(s_) for s_ in states])
         for f in schema.fields])
     return wide.select(F.inline(rows))

@@ -21,7 +21,7 @@ from starmart.operators.checks import orphans
 from starmart.plans import ballots as ballot_plans
 from starmart.plans import behaviour, corrections, docstore, estimates, reports, voting
 from starmart.plans.build import build_star as run_star_build
-from starmart.plans.build import ensure_star, published_build, star_snapshot
+from starmart.plans.build import ensure_star, is_committed, published_build, star_snapshot
 from starmart.plans.strict import strict_fact_load
 from starmart.runtime import ensure_checkpoint_dir, output_root, path_join, snapshot_id
 from starmart.sources import schemas
@@ -238,12 +238,22 @@ def export_vote_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_documents(spark, location, schemas.VOTE_DOCUMENT)
 
 
+def _exported(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The export of the published star, written first if this build has
+    none yet (an export is determined by its build)."""
+    tables = _star(spark, input_dir)
+    location = path_join(tables.root, "vote_documents")
+    if not is_committed(spark, location):
+        write_documents(docstore.export_documents(tables.star(spark)), location)
+    return read_documents(spark, location, schemas.VOTE_DOCUMENT)
+
+
 def export_view_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
-    return docstore.export_view_lookup(export_vote_documents(spark, input_dir), key=2021)
+    return docstore.export_view_lookup(_exported(spark, input_dir), key=2021)
 
 
 def export_selector_find(spark: SparkSession, input_dir: str) -> DataFrame:
-    return docstore.export_selector_find(export_vote_documents(spark, input_dir),
+    return docstore.export_selector_find(_exported(spark, input_dir),
                                          edition_year=2020, vote_mode="Instagram")
 
 
@@ -256,16 +266,25 @@ def read_document_store(spark: SparkSession, input_dir: str) -> DataFrame:
     return typed
 
 
-def edition_view(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The keyed edition view, stored laid out by key, read back."""
+def _edition_view_at(spark: SparkSession, input_dir: str) -> tuple[DataFrame, str]:
     store = read_raw(spark, input_dir, "doc_store")
-    out = path_join(_run_dir(spark, "edition_view", [store]), "view")
+    return store, path_join(_run_dir(spark, "edition_view", [store]), "view")
+
+
+def edition_view(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The keyed edition view, stored (replaced on rerun) laid out by key."""
+    store, out = _edition_view_at(spark, input_dir)
     write_clustered(docstore.edition_view(store), out, sort_by=["key_json", "id"])
     return spark.read.parquet(out)
 
 
 def edition_view_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
-    return docstore.edition_view_lookup(edition_view(spark, input_dir), key=2021)
+    """One key of the stored view; the view of this exact store is built
+    first when it does not exist yet."""
+    store, out = _edition_view_at(spark, input_dir)
+    if not is_committed(spark, out):
+        write_clustered(docstore.edition_view(store), out, sort_by=["key_json", "id"])
+    return docstore.edition_view_lookup(spark.read.parquet(out), key=2021)
 
 
 def selector_find(spark: SparkSession, input_dir: str) -> DataFrame:
