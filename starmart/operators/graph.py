@@ -22,51 +22,57 @@ def _cut(df: DataFrame, step: int) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
-             max_iter: int = 500) -> DataFrame:
+             max_iter: int = 1000, steps_per_check: int = 4) -> DataFrame:
     """Weighted PageRank of the nodes of ``edges`` (src, dst, weight).
 
     Solves rank(b) = (1-d)/N + d * (sum_a rank(a) * w(a,b)/W(a)
     + sum over dangling a of rank(a)/N), where W(a) is the weight leaving a
-    and dangling nodes have W(a) = 0.  Ranks sum to 1.  Iterates until the
-    L1 change is below ``tol`` (the error then is at most tol*d/(1-d)).
+    and dangling nodes have W(a) = 0.  Ranks sum to 1.
+
+    With uniform teleport and uniform redistribution of dangling mass, the
+    ranks are the L1-normalised solution of x = (1-d)/N + d * P^T x (P the
+    transition matrix, zero rows for dangling nodes).  That iteration needs
+    no global sum per step, so ``steps_per_check`` steps run as one Spark
+    job; after each such job the L1 change of the last step is checked
+    against ``tol`` and the lineage is cut with a checkpoint every few jobs.
     """
     edges = edges.where(F.col("weight") > 0)
     nodes = (edges.select(F.col("src").alias("node"))
-             .union(edges.select(F.col("dst").alias("node"))).distinct())
-    nodes = nodes.checkpoint(eager=True)
+             .union(edges.select(F.col("dst").alias("node"))).distinct()).checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
     transitions = (edges.join(out_weight, "src")
-                   .select("src", "dst", (F.col("weight") / F.col("_w")).alias("_p")))
-    transitions = transitions.checkpoint(eager=True)
-    sources = out_weight.select(F.col("src").alias("node"), F.lit(True).alias("_has_out"))
-    sources = sources.checkpoint(eager=True)
+                   .select("src", "dst", (F.col("weight") / F.col("_w")).alias("_p"))
+                   ).checkpoint(eager=True)
+    teleport = (1.0 - damping) / n
 
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint(eager=True)
-    dangling = (ranks.join(sources, "node", "left").where(F.col("_has_out").isNull())
-                .agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0])
-    for step in range(1, max_iter + 1):
-        contrib = (transitions.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+    def step(x: DataFrame) -> DataFrame:
+        contrib = (transitions.join(x.select(F.col("node").alias("src"), "x"), "src")
                    .groupBy(F.col("dst").alias("node"))
-                   .agg(F.sum(F.col("_p") * F.col("rank")).alias("_in")))
-        base = (1.0 - damping) / n + damping * dangling / n
-        new = (nodes.join(contrib, "node", "left")
-               .select("node", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0)))
-                       .alias("rank")))
-        new = _cut(new, step)
-        stats = (new.join(ranks.select("node", F.col("rank").alias("_old")), "node")
-                 .join(sources, "node", "left")
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
-                      F.coalesce(F.sum(F.when(F.col("_has_out").isNull(), F.col("rank"))),
-                                 F.lit(0.0)).alias("dangling"))
-                 .first())
-        ranks.unpersist()
-        ranks, dangling = new, stats["dangling"]
-        if stats["delta"] < tol:
+                   .agg(F.sum(F.col("_p") * F.col("x")).alias("_in")))
+        return nodes.join(contrib, "node", "left").select(
+            "node", (F.lit(teleport) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0)))
+            .alias("x"))
+
+    x = nodes.withColumn("x", F.lit(1.0 / n)).checkpoint(eager=True)
+    done, job = 0, 0
+    while done < max_iter:
+        previous = x
+        for _ in range(steps_per_check - 1):
+            previous = step(previous)
+        current = step(previous)
+        job += 1
+        current = _cut(current, job)
+        delta = (current.join(previous.select("node", F.col("x").alias("_old")), "node")
+                 .agg(F.sum(F.abs(F.col("x") - F.col("_old")))).first()[0])
+        x.unpersist()
+        x, done = current, done + steps_per_check
+        if delta < tol:
             break
-    return ranks
+    total = x.agg(F.sum("x")).first()[0]
+    return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
 
 
 def bipartite_components(edges: DataFrame, left: str, right: str,
