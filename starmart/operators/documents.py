@@ -183,19 +183,25 @@ def _equals_json(value: Column, kind: Column, literal: Any) -> Column:
 
 
 def find(parsed: DataFrame, selector: Mapping[str, Any], fields: Mapping[str, T.DataType],
-         keep: Sequence[str] = ()) -> DataFrame:
+         keep: Sequence[str] = (), limit: int | None = None, id_column: str = "doc_id"
+         ) -> DataFrame:
     """Documents whose fields equal every selector value (type-strict, case
     sensitive; a missing field never matches), projected to ``fields``.
 
-    All matches are returned; there is no page limit.
+    All matches are returned unless ``limit`` asks for the first ``limit``
+    matches in ``id_column`` order (a page, as a document store returns).
     """
     names = list(dict.fromkeys([*selector, *fields]))
-    staged = with_fields(parsed, names, keep)
+    carried = list(dict.fromkeys([*keep, *([id_column] if limit is not None else [])]))
+    staged = with_fields(parsed, names, carried)
     cond = F.lit(True)
     for name, literal in selector.items():
         kind = kind_of(F.col(f"__s_{name}"))
         cond = cond & F.coalesce(_equals_json(F.col(f"__v_{name}"), kind, literal), F.lit(False))
-    return staged.where(cond).select(*keep, *[_typed(f, t).alias(f) for f, t in fields.items()])
+    matches = staged.where(cond)
+    if limit is not None:
+        matches = matches.orderBy(id_column).limit(limit)
+    return matches.select(*keep, *[_typed(f, t).alias(f) for f, t in fields.items()])
 
 
 def field_coverage(parsed: DataFrame, schema: T.StructType) -> DataFrame:

@@ -43,9 +43,14 @@ def slice_by(df: DataFrame, conditions: Mapping[str, Any]) -> DataFrame:
     return df.where(cond)
 
 
+def same_value(left: str, right: str) -> Column:
+    """Two columns hold the same value; NULL never equals anything."""
+    return F.col(left) == F.col(right)
+
+
 def where_same(df: DataFrame, left: str, right: str) -> DataFrame:
     """Keep rows where two columns are equal; NULL never equals anything."""
-    return df.where(F.col(left) == F.col(right))
+    return df.where(same_value(left, right))
 
 
 def enrich(df: DataFrame, lookups: Sequence[tuple[DataFrame, str | Sequence[str]]]) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import money
 from starmart.operators.star import Star
+from starmart.operators.transform import same_value
 
 AUDIENCE = "audience"
 JURY = "experts jury"
@@ -36,7 +37,7 @@ def home_county_votes(star: Star, year: int = 2022, audience_only: bool = False)
     By default every category counts, as the original query did; with
     ``audience_only`` only audience votes count, as its question asked.
     """
-    where = F.col("participant_county") == F.col("viewer_county")
+    where = same_value("participant_county", "viewer_county")
     columns = ["participant_county", "viewer_county"]
     if audience_only:
         where = where & (F.col("viewer_category") == AUDIENCE)

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from starmart.functions.tariff import category_label, vote_cost
 from starmart.operators.keys import add_surrogate_key, lookup_key
 from starmart.operators.star import Dimension, Star
+from starmart.operators.transform import enrich, members, present_in
 from starmart.runtime import broadcast_if_small
 from starmart.sources import schemas
 from starmart.sources.tables import RawTables
@@ -56,8 +57,8 @@ FACT_COLUMNS = [f.name for f in schemas.FACT_VOTE.fields]
 def participant_rows(raw: RawTables) -> DataFrame:
     """Registered acts with their home county name; unknown counties drop out."""
     counties = raw.counties.select("county_id", F.col("county_name").alias("participant_county"))
-    return (raw.performers.select("participant_name", "county_id")
-            .join(counties, "county_id", "inner")
+    return (enrich(raw.performers.select("participant_name", "county_id"),
+                   [(counties, "county_id")])
             .select("participant_name", "participant_county"))
 
 
@@ -69,9 +70,8 @@ def dim_participant(raw: RawTables) -> DataFrame:
 
 def time_members(raw: RawTables) -> DataFrame:
     """Distinct (edition_year, vote_date) of ballots from editions on record."""
-    editions = raw.editions.select("edition_year").distinct()
-    return (raw.ballots.select("edition_year", "vote_date").distinct()
-            .join(editions, "edition_year", "left_semi"))
+    return present_in(members(raw.ballots, ["edition_year", "vote_date"]), raw.editions,
+                      "edition_year")
 
 
 def dim_time(raw: RawTables) -> DataFrame:
@@ -82,13 +82,14 @@ def dim_time(raw: RawTables) -> DataFrame:
 def viewer_members(raw: RawTables) -> DataFrame:
     """Distinct (viewer, category) of ballots whose viewer has a known age
     band and county, with the labels the dimension publishes."""
-    voted = (raw.ballots.where(F.col("viewer_id").isNotNull())
-             .select("viewer_id", "vote_category").distinct())
+    voted = members(raw.ballots.where(F.col("viewer_id").isNotNull()),
+                    ["viewer_id", "vote_category"])
     ages = raw.age_bands.select("age_group_id", F.col("age_group_desc").alias("viewer_age_group"))
     counties = raw.counties.select("county_id", F.col("county_name").alias("viewer_county"))
-    return (voted.join(raw.audience.select("viewer_id", "age_group_id", "county_id"), "viewer_id")
-            .join(ages, "age_group_id")
-            .join(counties, "county_id")
+    return (enrich(voted, [(raw.audience.select("viewer_id", "age_group_id", "county_id"),
+                            "viewer_id"),
+                           (ages, "age_group_id"),
+                           (counties, "county_id")])
             .select("viewer_id", "vote_category", "viewer_age_group", "viewer_county",
                     category_label("vote_category").alias("viewer_category")))
 
