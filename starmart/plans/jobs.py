@@ -23,7 +23,8 @@ from starmart.plans import behaviour, corrections, docstore, estimates, reports,
 from starmart.plans.build import build_star as run_star_build
 from starmart.plans.build import ensure_star, is_committed, published_build, star_snapshot
 from starmart.plans.strict import strict_fact_load
-from starmart.runtime import ensure_checkpoint_dir, output_root, path_join, snapshot_id
+from starmart.runtime import (STORAGE_FORMAT, ensure_checkpoint_dir, output_root, path_join,
+                              snapshot_id)
 from starmart.sources import schemas
 from starmart.sources.documents import read_documents, write_documents
 from starmart.sources.tables import read_raw, read_raw_tables, refresh_table, write_clustered
@@ -369,7 +370,8 @@ def _feed_dirs(spark: SparkSession, job: str, input_dir: str) -> tuple[str, str]
     folder, not its files, so later runs resume and take in new arrivals."""
     root = output_root(spark)
     ensure_checkpoint_dir(spark, path_join(root, "_checkpoints"))
-    base = path_join(root, "feeds", job, hashlib.sha1(input_dir.encode()).hexdigest()[:16])
+    name = hashlib.sha1(f"{STORAGE_FORMAT}/{input_dir}".encode()).hexdigest()[:16]
+    base = path_join(root, "feeds", job, name)
     return path_join(base, "table"), path_join(base, "_checkpoint")
 
 

@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 
 OUTPUT_DIR_CONF = "spark.starmart.output.dir"
 
+# Part of every stored folder name that jobs derive (runs, feeds, builds).
+# Bumped when a job's stored layout or streaming state changes, so new code
+# never resumes from folders or checkpoints an older version wrote.
+STORAGE_FORMAT = "v1"
+
 # A lookup side is broadcast only when it has at most this many rows; beyond it
 # the planner's own choice (sort-merge with adaptive skew handling) applies.
 BROADCAST_MAX_ROWS = 200_000
@@ -59,7 +64,7 @@ def snapshot_id(frames: list[DataFrame], salt: str = "") -> str:
     Data-lake files are immutable, so the same file list means the same
     input; a rerun on the same snapshot can resume or reuse earlier output.
     """
-    h = hashlib.sha1(salt.encode())
+    h = hashlib.sha1(f"{STORAGE_FORMAT}/{salt}".encode())
     for df in frames:
         for path in sorted(df.inputFiles()):
             h.update(path.encode())
