@@ -502,3 +502,14 @@ def vote_volume_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     """Daily ballots and income forecast for the edition after the latest one."""
     current = ballot_plans.latest_ballot_versions(read_raw(spark, input_dir, "ballots"))
     return behaviour.forecast(behaviour.daily_volume(current))
+
+
+def stream_vote_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Documents kept current from the arriving feed against the published
+    star's dimensions; returns the current collection."""
+    tables = _star(spark, input_dir)
+    dimensions = (tables.read(spark, "dim_participant"), tables.read(spark, "dim_time"),
+                  tables.read(spark, "stage_viewer"))
+    out, checkpoint = _feed_dirs(spark, "stream_vote_documents", input_dir)
+    streams.vote_documents(spark, input_dir, dimensions, out, checkpoint, pattern=_FEED)
+    return streams.read_vote_documents(spark, out)

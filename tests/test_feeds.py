@@ -114,3 +114,24 @@ def test_late_alerts_once_each(spark, feed, tmp_path):
                   lambda src: streams.late_ballot_alerts(spark, src, out, ck, files_per_batch=1))
     alerts = streams.read_alerts(spark, out)
     assert alerts.count() == alerts.select("ballot_id").distinct().count() > 0
+
+
+def test_streamed_documents_match_one_pass_over_current_versions(spark, feed, tmp_path):
+    from starmart.plans import voting
+    from starmart.sources.tables import read_raw_tables
+
+    raw = read_raw_tables(spark, SAMPLE)
+    dims = (voting.dim_participant(raw), voting.dim_time(raw), voting.stage_viewer(raw))
+    dims = tuple(d.checkpoint() for d in dims)
+    out, ck = str(tmp_path / "docs"), str(tmp_path / "ck")
+    feed_in_steps(spark, feed, tmp_path,
+                  lambda src: streams.vote_documents(spark, src, dims, out, ck, files_per_batch=1))
+    got = streams.read_vote_documents(spark, out)
+    once = streams._resolved_documents(ballot_plans.latest_ballot_versions(feed), dims) \
+        .drop("_ballot")
+    latest = once.groupBy("_id").agg(F.max(F.struct("_rev", *[
+        F.col(c) for c in schemas.VOTE_DOCUMENT.fieldNames()[1:]])).alias("_v"))
+    want = latest.select("_id", *[F.col(f"_v.{c}").alias(c)
+                                  for c in schemas.VOTE_DOCUMENT.fieldNames()[1:]])
+    assert got.count() > 0
+    assert sorted(spark_rows(got), key=str) == sorted(spark_rows(want), key=str)
