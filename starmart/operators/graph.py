@@ -22,8 +22,10 @@ def _cut(df: DataFrame, step: int) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
-             max_iter: int = 1000, steps_per_check: int = 4) -> DataFrame:
-    """Weighted PageRank of the nodes of ``edges`` (src, dst, weight).
+             max_iter: int = 1000, steps_per_check: int = 4,
+             nodes: DataFrame | None = None) -> DataFrame:
+    """Weighted PageRank of the nodes of ``edges`` (src, dst, weight), plus
+    any further ``nodes`` (a ``node`` column) that no edge touches.
 
     Solves rank(b) = (1-d)/N + d * (sum_a rank(a) * w(a,b)/W(a)
     + sum over dangling a of rank(a)/N), where W(a) is the weight leaving a
@@ -37,8 +39,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
     against ``tol`` and the lineage is cut with a checkpoint every few jobs.
     """
     edges = edges.where(F.col("weight") > 0)
-    nodes = (edges.select(F.col("src").alias("node"))
-             .union(edges.select(F.col("dst").alias("node"))).distinct()).checkpoint(eager=True)
+    touched = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
+    if nodes is not None:
+        touched = touched.union(nodes.select("node"))
+    nodes = touched.distinct().checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))

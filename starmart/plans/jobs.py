@@ -222,7 +222,13 @@ def county_vote_flow_rank(spark: SparkSession, input_dir: str) -> DataFrame:
     edges = flows.select(F.col("viewer_county").alias("src"),
                          F.col("participant_county").alias("dst"),
                          F.col("w").cast("double").alias("weight"))
-    ranks = graph.pagerank(edges, damping=0.85)
+    # Every named county of a fact is a node, even when the other side of
+    # all its facts has no county.
+    pairs = star.aggregate(["viewer_county", "participant_county"], {"_n": ("count", "*")})
+    nodes = (pairs.select(F.col("viewer_county").alias("node"))
+             .union(pairs.select(F.col("participant_county").alias("node")))
+             .where(F.col("node").isNotNull()))
+    ranks = graph.pagerank(edges, damping=0.85, nodes=nodes)
     return ranks.select(F.col("node").alias("county_name"), "rank")
 
 

@@ -100,13 +100,25 @@ def test_vote_rings_match_union_find(spark, con):
     assert got == want
 
 
+def test_pagerank_counts_isolated_nodes(spark):
+    from starmart.operators.graph import pagerank
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0)], "src string, dst string, weight double")
+    extra = spark.createDataFrame([("c",)], "node string")
+    ranks = {r.node: r.rank for r in pagerank(edges, nodes=extra).collect()}
+    # c has no edges: it is dangling and receives only teleport and dangling mass.
+    assert set(ranks) == {"a", "b", "c"} and abs(sum(ranks.values()) - 1) < 1e-12
+    assert ranks["c"] < ranks["a"] and abs(ranks["a"] - ranks["b"]) < 1e-12
+
+
 def test_county_rank_solves_the_pagerank_equation(spark):
     from starmart.plans.build import ensure_star
     from starmart.runtime import output_root
     star = ensure_star(spark, SAMPLE, output_root(spark)).star(spark)
-    flows = star.flatten(["viewer_county", "participant_county"]).dropna().groupBy(
-        "viewer_county", "participant_county").count().collect()
-    nodes = sorted({r[0] for r in flows} | {r[1] for r in flows})
+    pairs = star.flatten(["viewer_county", "participant_county"])
+    flows = pairs.dropna().groupBy("viewer_county", "participant_county").count().collect()
+    named = pairs.collect()
+    nodes = sorted({r[0] for r in named if r[0] is not None}
+                   | {r[1] for r in named if r[1] is not None})
     index = {n: i for i, n in enumerate(nodes)}
     w = np.zeros((len(nodes), len(nodes)))
     for a, b, c in flows:
