@@ -40,6 +40,5 @@ def merge_arrivals(spark: SparkSession, ballots: DataFrame, location: str,
     """Merge every arrival batch not merged before into the current-ballots
     table at ``location`` and return the table."""
     table = current_ballots_table(spark, location)
-    for batch_id, rows in arrival_batches(ballots, period_days):
-        table.merge(batch_id, rows)
+    table.merge_all(arrival_batches(ballots, period_days))
     return table.current()
