@@ -278,10 +278,20 @@ def _edition_view_at(spark: SparkSession, input_dir: str) -> tuple[DataFrame, st
     return store, path_join(_run_dir(spark, "edition_view", [store]), "view")
 
 
+def _store_view(store: DataFrame, out: str) -> None:
+    # The view rows are kept while range boundaries are sampled and the rows
+    # written, so the bodies are parsed once.
+    view = docstore.edition_view(store).persist()
+    try:
+        write_clustered(view, out, sort_by=["key_json", "id"])
+    finally:
+        view.unpersist()
+
+
 def edition_view(spark: SparkSession, input_dir: str) -> DataFrame:
     """The keyed edition view, stored (replaced on rerun) laid out by key."""
     store, out = _edition_view_at(spark, input_dir)
-    write_clustered(docstore.edition_view(store), out, sort_by=["key_json", "id"])
+    _store_view(store, out)
     return spark.read.parquet(out)
 
 
@@ -290,7 +300,7 @@ def edition_view_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
     first when it does not exist yet."""
     store, out = _edition_view_at(spark, input_dir)
     if not is_committed(spark, out):
-        write_clustered(docstore.edition_view(store), out, sort_by=["key_json", "id"])
+        _store_view(store, out)
     return docstore.edition_view_lookup(spark.read.parquet(out), key=2021)
 
 

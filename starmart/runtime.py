@@ -91,3 +91,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 
 def path_join(base: str, *parts: str) -> str:
     return _join(base, *parts)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a table that arrives in fewer partitions than the session has
+    cores (a few small files) over all of them, for the CPU-heavy stages that
+    follow.  Inputs already split finer are returned unchanged, so large
+    tables are never reshuffled."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

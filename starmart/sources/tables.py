@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.runtime import path_join
+from starmart.runtime import path_join, spread
 from starmart.sources import schemas
 
 
@@ -88,9 +88,16 @@ def raw_location(input_dir: str, name: str) -> str:
     return path_join(input_dir, f"{name}.parquet")
 
 
+# Raw tables that grow with the feed; the others are small reference tables.
+GROWING = ("ballots", "audience", "doc_store")
+
+
 def read_raw(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Read one raw table ``<input_dir>/<name>.parquet`` with its declared schema."""
-    return read_table(spark, raw_location(input_dir, name), schema=schemas.RAW_TABLES[name])
+    """Read one raw table ``<input_dir>/<name>.parquet`` with its declared
+    schema.  A growing table stored in fewer files than the session has
+    cores is spread over all of them (see :func:`starmart.runtime.spread`)."""
+    df = read_table(spark, raw_location(input_dir, name), schema=schemas.RAW_TABLES[name])
+    return spread(df) if name in GROWING else df
 
 
 def read_raw_tables(spark: SparkSession, input_dir: str) -> RawTables:
