@@ -135,3 +135,20 @@ def test_streamed_documents_match_one_pass_over_current_versions(spark, feed, tm
                                   for c in schemas.VOTE_DOCUMENT.fieldNames()[1:]])
     assert got.count() > 0
     assert sorted(spark_rows(got), key=str) == sorted(spark_rows(want), key=str)
+
+
+def test_landing_rejects_a_file_with_another_schema(spark, feed, tmp_path):
+    from starmart.sources.tables import SchemaMismatch
+
+    source = tmp_path / "incoming"
+    source.mkdir()
+    feed.limit(5).coalesce(1).write.parquet(str(tmp_path / "good"))
+    feed.limit(5).withColumn("vote", F.col("vote").cast("string")).coalesce(1).write.parquet(
+        str(tmp_path / "bad"))
+    for folder in ("good", "bad"):
+        for name in os.listdir(tmp_path / folder):
+            if name.endswith(".parquet"):
+                os.link(tmp_path / folder / name, source / f"{folder}.parquet")
+    with pytest.raises(SchemaMismatch):
+        streams.land_ballots(spark, str(source), str(tmp_path / "raw"), str(tmp_path / "ck"),
+                             pattern="*.parquet")
