@@ -89,15 +89,17 @@ def build_star(spark: SparkSession, raw: RawTables, out_dir: str) -> DataFrame:
     def todo(*names: str) -> bool:
         return not all(is_committed(spark, tables.path(n)) for n in names)
 
+    def dimension(name: str, build, schema: T.StructType):
+        def step() -> None:
+            if todo(name):
+                refresh_table(build(raw), tables.path(name), schema=schema)
+        return step
+
     # The three dimensions are independent: their jobs run concurrently.
     _concurrently([
-        lambda: todo("dim_participant") and refresh_table(
-            voting.dim_participant(raw), tables.path("dim_participant"),
-            schema=schemas.DIM_PARTICIPANT),
-        lambda: todo("dim_time") and refresh_table(
-            voting.dim_time(raw), tables.path("dim_time"), schema=schemas.DIM_TIME),
-        lambda: todo("stage_viewer") and refresh_table(
-            voting.stage_viewer(raw), tables.path("stage_viewer"), schema=schemas.STAGE_VIEWER),
+        dimension("dim_participant", voting.dim_participant, schemas.DIM_PARTICIPANT),
+        dimension("dim_time", voting.dim_time, schemas.DIM_TIME),
+        dimension("stage_viewer", voting.stage_viewer, schemas.STAGE_VIEWER),
     ])
     if todo("dim_viewer"):
         refresh_table(voting.publish_viewer(tables.read(spark, "stage_viewer")),
