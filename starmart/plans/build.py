@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 from starmart.plans import voting
 from starmart.runtime import ensure_checkpoint_dir, path_join, snapshot_id
 from starmart.sources import schemas
-from starmart.sources.tables import RawTables, read_raw_tables, refresh_table, write_clustered
+from starmart.sources.tables import (RawTables, read_raw_tables, refresh_table, spread_growing,
+                                     write_clustered)
 
 # Bumped whenever the layout or the rules of a build change, so a new
 # version never reuses tables written by an older one.
@@ -147,10 +148,12 @@ def write_fact(facts: DataFrame, location: str) -> None:
 def ensure_star(spark: SparkSession, input_dir: str, out_dir: str) -> voting.StarTables:
     """The published build of the raw tables in ``input_dir``, built first
     when that input has not been built yet."""
-    raw = read_raw_tables(spark, input_dir)
+    # Listing the input files names the snapshot; the tables are only spread
+    # over the cores when a build has to run.
+    raw = read_raw_tables(spark, input_dir, spread_small=False)
     snapshot = star_snapshot(raw)
     found = published_build(spark, out_dir, snapshot)
     if found is None:
-        build_star(spark, raw, out_dir)
+        build_star(spark, spread_growing(raw), out_dir)
         found = published_build(spark, out_dir, snapshot)
     return found

@@ -92,21 +92,31 @@ def raw_location(input_dir: str, name: str) -> str:
 GROWING = ("ballots", "audience", "doc_store")
 
 
-def read_raw(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+def read_raw(spark: SparkSession, input_dir: str, name: str, *, spread_small: bool = True
+             ) -> DataFrame:
     """Read one raw table ``<input_dir>/<name>.parquet`` with its declared
     schema.  A growing table stored in fewer files than the session has
-    cores is spread over all of them (see :func:`starmart.runtime.spread`)."""
+    cores is spread over all of them (see :func:`starmart.runtime.spread`)
+    unless ``spread_small`` is off (for reads that only list the files)."""
     df = read_table(spark, raw_location(input_dir, name), schema=schemas.RAW_TABLES[name])
-    return spread(df) if name in GROWING else df
+    return spread(df) if spread_small and name in GROWING else df
 
 
-def read_raw_tables(spark: SparkSession, input_dir: str) -> RawTables:
+def read_raw_tables(spark: SparkSession, input_dir: str, *, spread_small: bool = True
+                    ) -> RawTables:
     """Read the six warehouse inputs with their declared schemas."""
-    return RawTables(**{name: read_raw(spark, input_dir, name)
+    return RawTables(**{name: read_raw(spark, input_dir, name, spread_small=spread_small)
                         for name in ("counties", "age_bands", "editions", "performers",
                                      "audience", "ballots")})
 
 
+def spread_growing(raw: RawTables) -> RawTables:
+    """``raw`` with its growing tables spread as :func:`read_raw` does."""
+    return RawTables(counties=raw.counties, age_bands=raw.age_bands, editions=raw.editions,
+                     performers=raw.performers, audience=spread(raw.audience),
+                     ballots=spread(raw.ballots))
+
+
 def refresh_table(df: DataFrame, location: str, partition_by: Sequence[str] = (),
                   schema: T.StructType | None = None) -> None:
     """Replace the table at ``location`` with ``df``, typed by ``schema``.
