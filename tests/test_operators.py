@@ -91,3 +91,12 @@ def test_selector_page(spark):
                                   "doc_id string, body string")
     page = docs.find(docs.parse_bodies(store), {"year": 2020}, {"v": T.IntegerType()}, limit=2)
     assert [r.v for r in page.collect()] == [0, 1]
+
+
+def test_spread_only_touches_coarse_inputs(spark):
+    from starmart.runtime import spread
+    coarse = spark.range(100).coalesce(1)
+    fine = spark.range(100).repartition(16)
+    assert spread(coarse, 8).rdd.getNumPartitions() == 8
+    assert spread(fine, 8) is fine
+    assert sorted(r.id for r in spread(coarse, 8).collect()) == list(range(100))
