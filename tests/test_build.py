@@ -96,3 +96,19 @@ def test_rewrite_keeps_rows_and_clusters_them(spark):
     tables = star_build.ensure_star(spark, SAMPLE, jobs.output_root(spark))
     folders = sorted(os.listdir(tables.path("fact_vote_clustered").replace("file:", "")))
     assert any(f.startswith("edition_year=") for f in folders)
+
+
+def test_clustered_files_are_sorted_by_viewer_then_participant(spark):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    jobs.rewrite_fact_clustered(spark, SAMPLE).count()
+    tables = star_build.ensure_star(spark, SAMPLE, jobs.output_root(spark))
+    root = tables.path("fact_vote_clustered").replace("file:", "")
+    files = glob.glob(os.path.join(root, "edition_year=*", "*.parquet"))
+    assert files
+    for path in files:
+        t = pq.read_table(path, columns=["viewer_sk", "participant_sk"])
+        keys = list(zip(t.column("viewer_sk").to_pylist(), t.column("participant_sk").to_pylist()))
+        assert keys == sorted(keys), path
