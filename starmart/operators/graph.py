@@ -75,31 +75,71 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
         x, done = current, done + steps_per_check
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank has not settled after {max_iter} steps")
     total = x.agg(F.sum("x")).first()[0]
     return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str,
-                         max_iter: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """Connected components of an undirected graph given as (src, dst) edges
+    between nodes of one ordered type.
+
+    Returns (node, component), one row per node that has an edge to another
+    node; the component is its least node.  Each round links every node to
+    the least of its neighbours, first on the side of the greater nodes and
+    then on the side of the lesser ones, so the rounds needed grow with the
+    logarithm of the longest path.  Minima are aggregated before they are
+    joined back, so a node with very many neighbours is never held as one
+    group.  Raises RuntimeError when ``max_rounds`` rounds did not suffice.
+    """
+    def ordered(pairs: DataFrame) -> DataFrame:
+        return (pairs.where(F.col("src") != F.col("dst"))
+                .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+                .distinct())
+
+    def link_greater(pairs: DataFrame) -> DataFrame:
+        both = pairs.union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        least = both.groupBy("src").agg(F.min("dst").alias("_m"))
+        return (both.join(least, "src").where(F.col("dst") > F.col("src"))
+                .select(F.col("dst").alias("src"), F.least("src", "_m").alias("dst")))
+
+    def link_lesser(pairs: DataFrame) -> DataFrame:
+        least = pairs.groupBy("src").agg(F.min("dst").alias("_m"))
+        others = pairs.join(least, "src").select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
+        return others.union(least.select("src", F.col("_m").alias("dst")))
+
+    def state(pairs: DataFrame) -> tuple:
+        return tuple(pairs.agg(F.count(F.lit(1)),
+                               F.sum(F.xxhash64("src", "dst").cast("decimal(20,0)"))).first())
+
+    current = ordered(edges).checkpoint(eager=True)
+    before = state(current)
+    for _ in range(max_rounds):
+        if before[0] == 0:
+            break
+        current = ordered(link_lesser(ordered(link_greater(current)))).checkpoint(eager=True)
+        after = state(current)
+        if after == before:
+            break
+        before = after
+    else:
+        raise RuntimeError(f"Components have not settled after {max_rounds} rounds")
+    stars = current.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    return stars.union(current.select("dst", "dst").distinct())
+
+
+def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Connected components of a bipartite graph given as (left, right) edges.
 
     Returns one row per left node: (left, component), the component being the
-    least left node in it.  Labels spread by alternating min-propagation
-    (left to right, right to left) until no label changes.
+    least left node in it.  Left nodes that share a right node are linked
+    through the least of them, which keeps the components and drops the
+    right side.
     """
-    edges = edges.select(left, right).distinct().checkpoint(eager=True)
-    labels = (edges.select(left).distinct().withColumn("component", F.col(left))
-              .checkpoint(eager=True))
-    for step in range(1, max_iter + 1):
-        right_labels = (edges.join(labels, left)
-                        .groupBy(right).agg(F.min("component").alias("_r")))
-        new = (edges.join(right_labels, right)
-               .groupBy(left).agg(F.min("_r").alias("component")))
-        new = _cut(new, step)
-        changed = (new.join(labels.select(left, F.col("component").alias("_old")), left)
-                   .where(F.col("component") != F.col("_old")).limit(1).count())
-        labels.unpersist()
-        labels = new
-        if changed == 0:
-            break
-    return labels
+    edges = edges.select(left, right).distinct()
+    hubs = edges.groupBy(right).agg(F.min(left).alias("_hub"))
+    links = edges.join(hubs, right).select(F.col(left).alias("src"), F.col("_hub").alias("dst"))
+    found = connected_components(links).withColumnRenamed("node", left)
+    return (edges.select(left).distinct().join(found, left, "left")
+            .select(left, F.coalesce("component", left).alias("component")))

@@ -4,13 +4,6 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-# The folder holding the sample data sets (sf0.001, sf0.01, sf0.1, odd).
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def data(name: str) -> str:
-    return os.path.join(DATA_DIR, name)
-
 
 @pytest.fixture(scope="session")
 def spark():

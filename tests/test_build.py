@@ -12,7 +12,7 @@ from starmart.plans import jobs, reports, voting
 from starmart.sources.tables import read_raw_tables
 
 from compare import spark_rows
-from conftest import data
+from sample_data import data
 
 SAMPLE = data("odd")
 

@@ -4,7 +4,7 @@ import os
 import subprocess
 import sys
 
-from conftest import data
+from sample_data import data
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 

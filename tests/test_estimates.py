@@ -9,7 +9,7 @@ import pytest
 from starmart.plans import jobs
 
 from compare import duck
-from conftest import data
+from sample_data import data
 
 SAMPLE = data("sf0.01")
 

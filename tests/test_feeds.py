@@ -14,7 +14,7 @@ from starmart.sources import schemas
 from starmart.streaming import ballots as streams
 
 from compare import spark_rows
-from conftest import data
+from sample_data import data
 
 SAMPLE = data("odd")
 

@@ -7,7 +7,7 @@ from starmart.plans import jobs
 from starmart.plans.oracles import ORACLE_SQL
 
 from compare import assert_same, duck
-from conftest import data
+from sample_data import data
 
 SAMPLES = ["sf0.01", "odd"]
 

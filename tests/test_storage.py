@@ -9,7 +9,7 @@ from starmart.runtime import output_root
 from starmart.sources.tables import read_raw_tables
 
 from compare import spark_rows
-from conftest import data
+from sample_data import data
 
 SAMPLE = data("odd")
 
