@@ -14,6 +14,7 @@ it needs a fraction of the cells that the windows themselves would.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.text import hash_words
+from starmart.llm.text import hash_words, slices
 
 # Words of the runs that stand for a window in the sketch.
 RUN = 6
@@ -44,16 +45,22 @@ def _runs(hashes: np.ndarray, size: int) -> np.ndarray:
     return out ^ (out >> np.uint64(32))
 
 
-def window_hashes(text: str | None, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each window of ``size`` words, its hash and the least hash among
-    the runs in it, which stands for it in the sketch."""
-    words = hash_words((text or "").encode().split())
+def window_hashes(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All windows of ``size`` words within one text each: the number of the
+    text, the window's first word, its hash, and the least hash among the runs
+    in it, which stands for it in the sketch.  NULL has none."""
+    found = [(text or b"").split() for text in texts.cast(pa.binary()).to_pylist()]
+    lengths = np.fromiter(map(len, found), np.int64, len(found))
+    words = hash_words(list(chain.from_iterable(found)))
+    text = np.repeat(np.arange(len(found)), lengths)
+    place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     windows, run = _runs(words, size), min(RUN, size)
     short = _runs(words, run)
     least = short[:len(windows)].copy()
     for i in range(1, size - run + 1):
         np.minimum(least, short[i:len(windows) + i], out=least)
-    return windows, least
+    whole = np.flatnonzero((place + size <= lengths[text])[:len(windows)])
+    return text[whole], place[whole], windows[whole], least[whole]
 
 
 def _cells(hashes: np.ndarray) -> list[np.ndarray]:
@@ -79,8 +86,12 @@ def sketch_repeats(docs: DataFrame, size: int) -> np.ndarray:
             return pa.RecordBatch.from_pydict({"slice": pa.array(slices, pa.int32()), "cells": pa.array(cells, pa.binary())})
 
         for batch in batches:
-            for text in batch["text"]:
-                held.append(np.unique(window_hashes(text.as_py(), size)[1]))
+            for part in slices(batch):
+                text, _, _, least = window_hashes(part["text"], size)
+                # Neighbours mostly agree; what is left is told apart by text.
+                new = np.append(True, (least[1:] != least[:-1]) | (text[1:] != text[:-1]))[:len(least)]
+                own = least[new] ^ (text[new].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+                held.append(least[new][np.unique(own, return_index=True)[1]])
                 total += len(held[-1])
                 if total >= _AT_ONCE:
                     yield partial()
@@ -126,14 +137,13 @@ def _candidates(docs: DataFrame, size: int, sketch: Broadcast) -> DataFrame:
     """The windows that may be repeated: their hash, doc_id, row and place."""
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, row, text in zip(batch["doc_id"], batch["row"], batch["text"]):
-                hashes, least = window_hashes(text.as_py(), size)
-                place = np.flatnonzero(maybe_repeated(least, sketch.value))
-                if len(place):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(hashes[place].view(np.int64)), pa.repeat(doc_id, len(place)),
-                         pa.repeat(row, len(place)), pa.array(place.astype(np.int32))],
-                        ["window", "doc_id", "row", "place"])
+            for part in slices(batch):
+                text, place, hashes, least = window_hashes(part["text"], size)
+                found = np.flatnonzero(maybe_repeated(least, sketch.value))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes[found].view(np.int64)), part["doc_id"].take(pa.array(text[found])),
+                     part["row"].take(pa.array(text[found])), pa.array(place[found].astype(np.int32))],
+                    ["window", "doc_id", "row", "place"])
 
     return docs.select("doc_id", "row", "text").mapInArrow(
         windows, "window long, doc_id long, row long, place int")
@@ -152,10 +162,8 @@ def remove_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
     texts = keyed.select(F.col("_doc_id").alias("doc_id"), F.col("_row").alias("row"), "text")
     sketch = docs.sparkSession.sparkContext.broadcast(sketch_repeats(docs, size))
     found = _candidates(texts, size, sketch)
-    first = (found.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
-                                         F.max(F.col("doc_id").isNull()).alias("unnamed"))
-             .where("first < last or (unnamed and first is not null)").select("window", "first"))
-    later = found.join(first, "window").where("doc_id > first or doc_id is null")
+    first = found.groupBy(F.col("window").alias("_window")).agg(F.min("doc_id").alias("first"))
+    later = found.join(first, F.col("window") == F.col("_window")).where("doc_id > first or (doc_id is null and first is not null)")
     places = later.groupBy(F.col("row").alias("_of")).agg(F.collect_set("place").alias("_places"))
 
     @F.pandas_udf("n_words long, n_removed long, kept string")

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +26,14 @@ def lower_words(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
+def slices(batch: pa.RecordBatch, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices whose ``text`` has about ``size`` bytes each."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False))
+    cuts = (np.flatnonzero(np.diff(ends // size)) + 1).tolist()
+    for start, end in zip([0, *cuts], [*cuts, len(ends)]):
+        yield batch.slice(start, end - start)
+
+
 def hash_words(words: list[bytes]) -> np.ndarray:
     """The XXH64 values of ``words`` as unsigned 64-bit integers."""
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
