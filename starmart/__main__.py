@@ -42,8 +42,11 @@ def main(argv: list[str] | None = None) -> int:
         job = getattr(jobs, args.query, None)
         if job is None or args.query.startswith("_"):
             parser.error(f"unknown query {args.query!r}")
-        job(spark, args.input).show(args.show, truncate=False)
-        return 0
+        result = job(spark, args.input)
+        result.show(args.show, truncate=False)
+        # A strict load that found faults has written nothing.
+        rejected = args.query == "load_fact_vote" and not result.where("flagged_rows > 0").isEmpty()
+        return 2 if rejected else 0
     except LoadRejected as rejected:
         print(rejected, file=sys.stderr)
         return 2

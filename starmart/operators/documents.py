@@ -110,7 +110,7 @@ def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
     true) or 'invalid' (not JSON, or JSON that is not an object)."""
     parsed = df.withColumn("_doc", F.try_parse_json(F.col(body)))
     # Valid JSON text that starts with a brace is an object.
-    is_object = F.ltrim(F.col(body)).startswith("{")
+    is_object = F.col(body).rlike(r"^[ \t\n\r]*\{")
     deleted_value = field_value(F.col("_doc"), "_deleted")
     deleted = F.coalesce(
         (F.schema_of_variant(deleted_value) == "BOOLEAN")

@@ -1,19 +1,19 @@
 """Restartable, all-or-nothing builds of the star.
 
-A build writes its tables into its own folder named by the input snapshot
-(the exact set of input files).  A table counts as finished once Spark's
-output committer has written its ``_SUCCESS`` marker, so a run that stopped
-part way resumes with the first unfinished table and reuses the stored
-dimensions, which keeps every key consistent.  When all tables exist, a
-``_published`` marker table is written last; readers resolve a build through
-that marker only, so they never combine a fact with another build's
-dimensions.  Checking a marker lists files and runs no Spark job.
+Builds of one input snapshot (the exact files) share a folder, in which every
+attempt writes to a folder of its own, so jobs that start together never touch
+each other's files.  A table counts as finished once Spark's output committer
+has written its ``_SUCCESS`` marker; an attempt takes over what the furthest
+earlier one has finished and never overwrites it.  When all tables exist, the
+attempt is published by one entry with their locations.  Readers use the first
+published attempt only, so they never combine a fact with another attempt's
+dimensions.
 """
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,22 +21,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.plans import voting
-from starmart.runtime import ensure_checkpoint_dir, path_join, snapshot_id
+from starmart.runtime import ensure_checkpoint_dir, path_join, record, recorded, snapshot_id
 from starmart.sources import schemas
 from starmart.sources.tables import (RawTables, read_raw_tables, refresh_table, spread_growing,
                                      write_clustered)
 
 # Bumped whenever the layout or the rules of a build change, so a new
 # version never reuses tables written by an older one.
-BUILD_FORMAT = "star-v2"
+BUILD_FORMAT = "star-v3"
 
 STAR_TABLES = ("dim_participant", "dim_time", "dim_viewer", "fact_vote", "vote_quarantine")
 
-_PUBLISHED = T.StructType([
-    T.StructField("snapshot", T.StringType()),
-    T.StructField("root", T.StringType()),
-    T.StructField("published_at", T.TimestampType()),
-])
+_STORED = ("dim_participant", "dim_time", "stage_viewer", "dim_viewer", "fact_vote", "vote_quarantine",
+           "load_summary")
 
 
 def is_committed(spark: SparkSession, location: str) -> bool:
@@ -49,18 +46,29 @@ def is_committed(spark: SparkSession, location: str) -> bool:
         return False
 
 
-def star_snapshot(raw: RawTables) -> str:
-    return snapshot_id(raw.frames(), salt=BUILD_FORMAT)
+def star_snapshot(spark: SparkSession, raw: RawTables) -> str:
+    return snapshot_id(spark, raw.locations, salt=BUILD_FORMAT)
 
 
-def build_tables(out_dir: str, snapshot: str) -> voting.StarTables:
-    return voting.StarTables(path_join(out_dir, "builds", snapshot))
+def _build_dir(out_dir: str, snapshot: str) -> str:
+    return path_join(out_dir, "builds", snapshot)
 
 
 def published_build(spark: SparkSession, out_dir: str, snapshot: str) -> voting.StarTables | None:
-    """The published build of ``snapshot``, or None when it is not complete."""
-    tables = build_tables(out_dir, snapshot)
-    return tables if is_committed(spark, tables.path("_published")) else None
+    """The published build of ``snapshot``, or None when there is none."""
+    found = recorded(spark, path_join(_build_dir(out_dir, snapshot), "published"))
+    return voting.StarTables(found[0]["root"], found[0]) if found else None
+
+
+def new_attempt(spark: SparkSession, out_dir: str, snapshot: str) -> voting.StarTables:
+    """A folder for one more attempt at a build, with the finished tables of
+    the earlier attempt that has most of them."""
+    log = path_join(_build_dir(out_dir, snapshot), "attempts")
+    finished = [{name: path for name in _STORED if is_committed(spark, path := path_join(attempt["root"], name))}
+                for attempt in recorded(spark, log)]
+    root = path_join(_build_dir(out_dir, snapshot), f"attempt-{uuid.uuid4().hex}")
+    record(spark, log, {"root": root})
+    return voting.StarTables(root, max(finished, key=len, default={}))
 
 
 def table_counts(spark: SparkSession, tables: voting.StarTables) -> DataFrame:
@@ -83,12 +91,15 @@ def build_star(spark: SparkSession, raw: RawTables, out_dir: str) -> DataFrame:
     Returns (table_name, row_count) for the five published tables.  Running
     it again on the same input, or after a stop, leaves the same tables.
     """
-    snapshot = star_snapshot(raw)
-    tables = build_tables(out_dir, snapshot)
+    snapshot = star_snapshot(spark, raw)
+    done = published_build(spark, out_dir, snapshot)
+    if done is not None:
+        return table_counts(spark, done)
+    tables = new_attempt(spark, out_dir, snapshot)
     ensure_checkpoint_dir(spark, path_join(out_dir, "_checkpoints"))
 
     def todo(*names: str) -> bool:
-        return not all(is_committed(spark, tables.path(n)) for n in names)
+        return not all(name in tables.taken_over for name in names)
 
     def dimension(name: str, build, schema: T.StructType):
         def step() -> None:
@@ -119,9 +130,8 @@ def build_star(spark: SparkSession, raw: RawTables, out_dir: str) -> DataFrame:
                 lambda: refresh_table(voting.load_summary(classified),
                                       tables.path("load_summary")),
             ])
-    if todo("_published"):
-        (spark.createDataFrame([(snapshot, tables.root, datetime.now(timezone.utc))], _PUBLISHED)
-         .coalesce(1).write.mode("overwrite").parquet(tables.path("_published")))
+    record(spark, path_join(_build_dir(out_dir, snapshot), "published"),
+           {"root": tables.root, **{name: tables.path(name) for name in _STORED}})
     return table_counts(spark, tables)
 
 
@@ -151,7 +161,7 @@ def ensure_star(spark: SparkSession, input_dir: str, out_dir: str) -> voting.Sta
     # Listing the input files names the snapshot; the tables are only spread
     # over the cores when a build has to run.
     raw = read_raw_tables(spark, input_dir, spread_small=False)
-    snapshot = star_snapshot(raw)
+    snapshot = star_snapshot(spark, raw)
     found = published_build(spark, out_dir, snapshot)
     if found is None:
         build_star(spark, spread_growing(raw), out_dir)

@@ -11,6 +11,7 @@ build of the same input, building it first when there is none.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,20 +22,21 @@ from starmart.operators.checks import orphans
 from starmart.plans import ballots as ballot_plans
 from starmart.plans import behaviour, corrections, docstore, estimates, reports, voting
 from starmart.plans.build import build_star as run_star_build
-from starmart.plans.build import ensure_star, is_committed, published_build, star_snapshot
+from starmart.plans.build import ensure_star, published_build, star_snapshot
 from starmart.plans.strict import strict_fact_load
-from starmart.runtime import (STORAGE_FORMAT, ensure_checkpoint_dir, output_root, path_join,
-                              snapshot_id)
+from starmart.runtime import (STORAGE_FORMAT, ensure_checkpoint_dir, output_root, path_join)
 from starmart.sources import schemas
 from starmart.sources.documents import read_documents, write_documents
-from starmart.sources.tables import read_raw, read_raw_tables, refresh_table, write_clustered
+from starmart.sources.tables import (raw_location, read_raw, read_raw_tables, refresh_table,
+                                     write_clustered)
 from starmart.streaming import ballots as streams
 
 
-def _run_dir(spark: SparkSession, job: str, frames: list[DataFrame]) -> str:
+def _run_dir(spark: SparkSession, job: str) -> str:
+    """A new folder for what this run of ``job`` stores."""
     root = output_root(spark)
     ensure_checkpoint_dir(spark, path_join(root, "_checkpoints"))
-    return path_join(root, "runs", job, snapshot_id(frames, salt=job))
+    return path_join(root, "runs", job, uuid.uuid4().hex)
 
 
 def _star(spark: SparkSession, input_dir: str):
@@ -50,7 +52,7 @@ def _star(spark: SparkSession, input_dir: str):
 def build_dim_participant(spark: SparkSession, input_dir: str) -> DataFrame:
     """Participant dimension, stored (replaced on rerun) and read back."""
     raw = read_raw_tables(spark, input_dir)
-    out = _run_dir(spark, "dim_participant", [raw.performers, raw.counties])
+    out = _run_dir(spark, "dim_participant")
     refresh_table(voting.dim_participant(raw), out, schema=schemas.DIM_PARTICIPANT)
     return spark.read.schema(schemas.DIM_PARTICIPANT).parquet(out)
 
@@ -58,7 +60,7 @@ def build_dim_participant(spark: SparkSession, input_dir: str) -> DataFrame:
 def build_dim_time(spark: SparkSession, input_dir: str) -> DataFrame:
     """Time dimension, stored (replaced on rerun) and read back."""
     raw = read_raw_tables(spark, input_dir)
-    out = _run_dir(spark, "dim_time", [raw.ballots, raw.editions])
+    out = _run_dir(spark, "dim_time")
     refresh_table(voting.dim_time(raw), out, schema=schemas.DIM_TIME)
     return spark.read.schema(schemas.DIM_TIME).parquet(out)
 
@@ -67,7 +69,7 @@ def build_dim_viewer(spark: SparkSession, input_dir: str) -> DataFrame:
     """Viewer dimension with its natural key; the published copy is stored
     without viewer_id and vote_category."""
     raw = read_raw_tables(spark, input_dir)
-    out = _run_dir(spark, "dim_viewer", [raw.audience, raw.age_bands, raw.counties, raw.ballots])
+    out = _run_dir(spark, "dim_viewer")
     staged_at, published_at = path_join(out, "stage_viewer"), path_join(out, "dim_viewer")
     refresh_table(voting.stage_viewer(raw), staged_at, schema=schemas.STAGE_VIEWER)
     staged = spark.read.schema(schemas.STAGE_VIEWER).parquet(staged_at)
@@ -79,9 +81,9 @@ def load_fact_vote(spark: SparkSession, input_dir: str) -> DataFrame:
     """Strict load: the seven check counts.  Tables are written only when
     every count is zero."""
     raw = read_raw_tables(spark, input_dir)
-    out = _run_dir(spark, "strict_load", raw.frames())
+    out = _run_dir(spark, "strict_load")
     # A published build of the same input already holds these dimensions.
-    built = published_build(spark, output_root(spark), star_snapshot(raw))
+    built = published_build(spark, output_root(spark), star_snapshot(spark, raw))
     dimensions = None if built is None else (
         built.read(spark, "dim_participant"), built.read(spark, "dim_time"),
         built.read(spark, "stage_viewer"))
@@ -113,7 +115,7 @@ def rewrite_fact_clustered(spark: SparkSession, input_dir: str) -> DataFrame:
     """The fact rewritten with one folder per edition, sorted by viewer and
     participant inside each file; returns the rewritten rows."""
     tables = _star(spark, input_dir)
-    out = path_join(tables.root, "fact_vote_clustered")
+    out = path_join(_run_dir(spark, "fact_vote_clustered"), "fact_vote")
     write_clustered(tables.read(spark, "fact_vote"), out, partition_by=["edition_year"],
                     sort_by=["viewer_sk", "participant_sk"])
     return spark.read.schema(schemas.FACT_VOTE).parquet(out).select(*voting.FACT_COLUMNS)
@@ -237,71 +239,47 @@ def county_vote_flow_rank(spark: SparkSession, input_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def export_vote_documents(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Export the star as one JSON document per fact, replacing the previous
-    collection; returns the exported documents read back."""
-    tables = _star(spark, input_dir)
-    location = path_join(tables.root, "vote_documents")
-    write_documents(docstore.export_documents(tables.star(spark)), location)
-    return read_documents(spark, location, schemas.VOTE_DOCUMENT)
-
-
-def _exported(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The export of the published star, written first if this build has
-    none yet (an export is determined by its build)."""
-    tables = _star(spark, input_dir)
-    location = path_join(tables.root, "vote_documents")
-    if not is_committed(spark, location):
-        write_documents(docstore.export_documents(tables.star(spark)), location)
+    """Export the star as one JSON document per fact into a new collection;
+    returns the exported documents read back."""
+    location = path_join(_run_dir(spark, "vote_documents"), "documents")
+    write_documents(docstore.export_documents(_star(spark, input_dir).star(spark)), location)
     return read_documents(spark, location, schemas.VOTE_DOCUMENT)
 
 
 def export_view_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
-    return docstore.export_view_lookup(_exported(spark, input_dir), key=2021)
+    return docstore.export_view_lookup(export_vote_documents(spark, input_dir), key=2021)
 
 
 def export_selector_find(spark: SparkSession, input_dir: str) -> DataFrame:
-    return docstore.export_selector_find(_exported(spark, input_dir),
+    return docstore.export_selector_find(export_vote_documents(spark, input_dir),
                                          edition_year=2020, vote_mode="Instagram")
 
 
 def read_document_store(spark: SparkSession, input_dir: str) -> DataFrame:
     """Typed documents; unparseable bodies are stored in a quarantine table."""
     store = read_raw(spark, input_dir, "doc_store")
-    out = _run_dir(spark, "document_store", [store])
+    out = _run_dir(spark, "document_store")
     typed, rejected = docstore.read_document_store(store)
     refresh_table(rejected, path_join(out, "rejected_bodies"))
     return typed
 
 
-def _edition_view_at(spark: SparkSession, input_dir: str) -> tuple[DataFrame, str]:
-    store = read_raw(spark, input_dir, "doc_store")
-    return store, path_join(_run_dir(spark, "edition_view", [store]), "view")
-
-
-def _store_view(store: DataFrame, out: str) -> None:
+def edition_view(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The keyed edition view, stored in a new folder laid out by key."""
+    location = path_join(_run_dir(spark, "edition_view"), "view")
     # The view rows are kept while range boundaries are sampled and the rows
     # written, so the bodies are parsed once.
-    view = docstore.edition_view(store).persist()
+    view = docstore.edition_view(read_raw(spark, input_dir, "doc_store")).persist()
     try:
-        write_clustered(view, out, sort_by=["key_json", "id"])
+        write_clustered(view, location, sort_by=["key_json", "id"])
     finally:
         view.unpersist()
-
-
-def edition_view(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The keyed edition view, stored (replaced on rerun) laid out by key."""
-    store, out = _edition_view_at(spark, input_dir)
-    _store_view(store, out)
-    return spark.read.parquet(out)
+    return spark.read.parquet(location)
 
 
 def edition_view_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
-    """One key of the stored view; the view of this exact store is built
-    first when it does not exist yet."""
-    store, out = _edition_view_at(spark, input_dir)
-    if not is_committed(spark, out):
-        _store_view(store, out)
-    return docstore.edition_view_lookup(spark.read.parquet(out), key=2021)
+    """One key of the stored view of the current documents."""
+    return docstore.edition_view_lookup(edition_view(spark, input_dir), key=2021)
 
 
 def selector_find(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -391,11 +369,17 @@ def _feed_dirs(spark: SparkSession, job: str, input_dir: str) -> tuple[str, str]
     return path_join(base, "table"), path_join(base, "_checkpoint")
 
 
+def _feed(input_dir: str) -> str:
+    """The ballots as a stream source.  Streams read folders or patterns; the
+    pattern fits one file as well as a folder of files."""
+    return raw_location(input_dir, "ballots") + "*"
+
+
 def ingest_ballots(spark: SparkSession, input_dir: str) -> DataFrame:
     """Land the raw ballot files in a typed table partitioned by edition
     year, exactly once per input row however often it is rerun."""
     landing, checkpoint = _feed_dirs(spark, "ingest_ballots", input_dir)
-    streams.land_ballots(spark, input_dir, landing, checkpoint, pattern="ballots.parquet")
+    streams.land_ballots(spark, _feed(input_dir), landing, checkpoint)
     return streams.read_landed(spark, landing)
 
 
@@ -439,24 +423,21 @@ def sampled_income_estimate(spark: SparkSession, input_dir: str) -> DataFrame:
 # Streaming jobs, run until the feed that has arrived is consumed
 # --------------------------------------------------------------------------
 
-_FEED = "ballots.parquet"
-
-
 def stream_ingest_ballots(spark: SparkSession, input_dir: str) -> DataFrame:
     landing, checkpoint = _feed_dirs(spark, "stream_ingest_ballots", input_dir)
-    streams.land_ballots(spark, input_dir, landing, checkpoint, pattern=_FEED, files_per_batch=1)
+    streams.land_ballots(spark, _feed(input_dir), landing, checkpoint, files_per_batch=1)
     return streams.read_landed(spark, landing)
 
 
 def stream_current_ballots(spark: SparkSession, input_dir: str) -> DataFrame:
     table, checkpoint = _feed_dirs(spark, "stream_current_ballots", input_dir)
-    streams.current_ballots(spark, input_dir, table, checkpoint, pattern=_FEED)
+    streams.current_ballots(spark, _feed(input_dir), table, checkpoint)
     return streams.read_current(spark, table)
 
 
 def stream_votes_per_minute(spark: SparkSession, input_dir: str) -> DataFrame:
     out, checkpoint = _feed_dirs(spark, "stream_votes_per_minute", input_dir)
-    streams.votes_per_minute(spark, input_dir, out, checkpoint, pattern=_FEED)
+    streams.votes_per_minute(spark, _feed(input_dir), out, checkpoint)
     group = [T.StructField("window_start", T.TimestampType()),
              T.StructField("vote_mode", T.StringType())]
     return streams.read_counts(spark, out, group).select("window_start", "vote_mode", "ballots")
@@ -464,32 +445,32 @@ def stream_votes_per_minute(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def stream_live_leaderboard(spark: SparkSession, input_dir: str) -> DataFrame:
     out, checkpoint = _feed_dirs(spark, "stream_live_leaderboard", input_dir)
-    streams.live_leaderboard(spark, input_dir, out, checkpoint, pattern=_FEED)
+    streams.live_leaderboard(spark, _feed(input_dir), out, checkpoint)
     return streams.read_leaderboard(spark, out)
 
 
 def stream_burst_voters(spark: SparkSession, input_dir: str) -> DataFrame:
     out, checkpoint = _feed_dirs(spark, "stream_burst_voters", input_dir)
-    streams.burst_voters(spark, input_dir, out, checkpoint, pattern=_FEED)
+    streams.burst_voters(spark, _feed(input_dir), out, checkpoint)
     return streams.read_bursts(spark, out)
 
 
 def stream_income_by_edition(spark: SparkSession, input_dir: str) -> DataFrame:
     out, checkpoint = _feed_dirs(spark, "stream_income_by_edition", input_dir)
-    streams.income_by_edition(spark, input_dir, out, checkpoint, pattern=_FEED)
+    streams.income_by_edition(spark, _feed(input_dir), out, checkpoint)
     return streams.read_income(spark, out)
 
 
 def stream_late_ballot_alerts(spark: SparkSession, input_dir: str) -> DataFrame:
     out, checkpoint = _feed_dirs(spark, "stream_late_ballot_alerts", input_dir)
-    streams.late_ballot_alerts(spark, input_dir, out, checkpoint, pattern=_FEED)
+    streams.late_ballot_alerts(spark, _feed(input_dir), out, checkpoint)
     return streams.read_alerts(spark, out)
 
 
 def stream_unknown_participants(spark: SparkSession, input_dir: str) -> DataFrame:
     out, checkpoint = _feed_dirs(spark, "stream_unknown_participants", input_dir)
-    streams.unknown_participants(spark, input_dir, read_raw(spark, input_dir, "performers"),
-                                 out, checkpoint, pattern=_FEED)
+    streams.unknown_participants(spark, _feed(input_dir), read_raw(spark, input_dir, "performers"),
+                                 out, checkpoint)
     group = [T.StructField("participant_name", T.StringType())]
     return streams.read_counts(spark, out, group).select("participant_name", "ballots",
                                                          "first_received")
@@ -502,7 +483,7 @@ def stream_vote_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     dimensions = (tables.read(spark, "dim_participant"), tables.read(spark, "dim_time"),
                   tables.read(spark, "stage_viewer"))
     out, checkpoint = _feed_dirs(spark, "stream_vote_documents", input_dir)
-    streams.vote_documents(spark, input_dir, dimensions, out, checkpoint, pattern=_FEED)
+    streams.vote_documents(spark, _feed(input_dir), dimensions, out, checkpoint)
     return streams.read_vote_documents(spark, out)
 
 
@@ -528,5 +509,5 @@ def viewer_segments(spark: SparkSession, input_dir: str) -> DataFrame:
 def vote_volume_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     """Daily ballots and income forecast for the edition after the latest one."""
     current = ballot_plans.latest_ballot_versions(read_raw(spark, input_dir, "ballots"))
-    return behaviour.forecast(behaviour.daily_volume(current))
+    return behaviour.forecast(behaviour.daily_volume(current), read_raw(spark, input_dir, "editions"))
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -226,12 +226,14 @@ def check_counts(classified: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class StarTables:
-    """Locations of one build of the star."""
+    """Locations of one build of the star: a folder of its own, and tables
+    taken over from an earlier attempt at the same build."""
 
     root: str
+    taken_over: dict[str, str] = field(default_factory=dict)
 
     def path(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}"
+        return self.taken_over.get(name) or f"{self.root.rstrip('/')}/{name}"
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         schema = {

@@ -4,7 +4,11 @@ and size-checked broadcasts."""
 from __future__ import annotations
 
 import hashlib
+import uuid
+from collections.abc import Sequence
+from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +17,7 @@ OUTPUT_DIR_CONF = "spark.starmart.output.dir"
 # Part of every stored folder name that jobs derive (runs, feeds, builds).
 # Bumped when a job's stored layout or streaming state changes, so new code
 # never resumes from folders or checkpoints an older version wrote.
-STORAGE_FORMAT = "v1"
+STORAGE_FORMAT = "v2"
 
 # A lookup side is broadcast only when it has at most this many rows; beyond it
 # the planner's own choice (sort-merge with adaptive skew handling) applies.
@@ -58,19 +62,41 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     return sc.getCheckpointDir() or target
 
 
-def snapshot_id(frames: list[DataFrame], salt: str = "") -> str:
-    """A short id for the exact set of input files behind ``frames``.
+def snapshot_id(spark: SparkSession, locations: Sequence[str], salt: str = "") -> str:
+    """A short id for the exact files at ``locations``: their paths, sizes and
+    modification times.
 
-    Data-lake files are immutable, so the same file list means the same
-    input; a rerun on the same snapshot can resume or reuse earlier output.
+    The same id means the same input, so earlier output can be used again; a
+    file replaced under its old name gives another id.  File names are summed
+    up on the cluster, and their content is not read.
     """
-    h = hashlib.sha1(f"{STORAGE_FORMAT}/{salt}".encode())
-    for df in frames:
-        for path in sorted(df.inputFiles()):
-            h.update(path.encode())
-            h.update(b"\0")
-        h.update(b"\1")
-    return h.hexdigest()[:16]
+    found = []
+    if locations:
+        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(locations))
+                 .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("file")))
+        found = [str(v) for v in files.agg(F.count("file"), F.sum("file"), F.max("file")).first()]
+    return hashlib.sha1("/".join([STORAGE_FORMAT, salt, *found]).encode()).hexdigest()[:16]
+
+
+_ENTRY = "tables map<string,string>, written_at timestamp"
+
+
+def record(spark: SparkSession, log: str, tables: dict[str, str]) -> None:
+    """Add an entry with table locations to the log folder ``log``.  Each
+    entry has its own folder, so jobs can write at the same time."""
+    entry = spark.createDataFrame([(tables, datetime.now(timezone.utc))], _ENTRY)
+    entry.coalesce(1).write.parquet(_join(log, f"entry={uuid.uuid4().hex}"))
+
+
+def recorded(spark: SparkSession, log: str) -> list[dict[str, str]]:
+    """The entries of a log folder, oldest first; none where it is missing."""
+    try:
+        rows = spark.read.schema(_ENTRY).parquet(log).select("written_at", "tables").collect()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return [row["tables"] for row in sorted(rows, key=lambda row: (row["written_at"], sorted(row["tables"].items())))]
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:

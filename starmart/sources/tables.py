@@ -9,7 +9,7 @@ rerun on the same input leaves the same table.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,10 +78,8 @@ class RawTables:
     performers: DataFrame
     audience: DataFrame
     ballots: DataFrame
-
-    def frames(self) -> list[DataFrame]:
-        return [self.counties, self.age_bands, self.editions, self.performers,
-                self.audience, self.ballots]
+    # Where the tables are stored; none for tables made in the session.
+    locations: tuple[str, ...] = ()
 
 
 def raw_location(input_dir: str, name: str) -> str:
@@ -105,16 +103,14 @@ def read_raw(spark: SparkSession, input_dir: str, name: str, *, spread_small: bo
 def read_raw_tables(spark: SparkSession, input_dir: str, *, spread_small: bool = True
                     ) -> RawTables:
     """Read the six warehouse inputs with their declared schemas."""
-    return RawTables(**{name: read_raw(spark, input_dir, name, spread_small=spread_small)
-                        for name in ("counties", "age_bands", "editions", "performers",
-                                     "audience", "ballots")})
+    names = ("counties", "age_bands", "editions", "performers", "audience", "ballots")
+    return RawTables(**{name: read_raw(spark, input_dir, name, spread_small=spread_small) for name in names},
+                     locations=tuple(raw_location(input_dir, name) for name in names))
 
 
 def spread_growing(raw: RawTables) -> RawTables:
     """``raw`` with its growing tables spread as :func:`read_raw` does."""
-    return RawTables(counties=raw.counties, age_bands=raw.age_bands, editions=raw.editions,
-                     performers=raw.performers, audience=spread(raw.audience),
-                     ballots=spread(raw.ballots))
+    return replace(raw, audience=spread(raw.audience), ballots=spread(raw.ballots))
 
 
 def refresh_table(df: DataFrame, location: str, partition_by: Sequence[str] = (),

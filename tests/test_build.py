@@ -1,7 +1,6 @@
 """The stored star: reruns and restarts leave the same tables, laws between
 the tables hold, and the plans have the intended shape."""
 
-import os
 import re
 
 import pytest
@@ -31,7 +30,7 @@ def test_restart_after_a_stop_gives_the_same_tables(spark, tmp_path, monkeypatch
     monkeypatch.setattr(star_build, "write_fact", stop)
     with pytest.raises(KeyboardInterrupt):
         star_build.build_star(spark, raw, broken_dir)
-    snapshot = star_build.star_snapshot(raw)
+    snapshot = star_build.star_snapshot(spark, raw)
     assert star_build.published_build(spark, broken_dir, snapshot) is None
     monkeypatch.undo()
     assert sorted(star_build.build_star(spark, raw, broken_dir).collect()) == counts
@@ -93,20 +92,13 @@ def test_rewrite_keeps_rows_and_clusters_them(spark):
     rewritten = jobs.rewrite_fact_clustered(spark, SAMPLE)
     facts = jobs.load_fact_vote_quarantine(spark, SAMPLE)
     assert sorted(spark_rows(rewritten), key=str) == sorted(spark_rows(facts), key=str)
-    tables = star_build.ensure_star(spark, SAMPLE, jobs.output_root(spark))
-    folders = sorted(os.listdir(tables.path("fact_vote_clustered").replace("file:", "")))
-    assert any(f.startswith("edition_year=") for f in folders)
+    assert all("/edition_year=" in path for path in rewritten.inputFiles())
 
 
 def test_clustered_files_are_sorted_by_viewer_then_participant(spark):
-    import glob
-
     import pyarrow.parquet as pq
 
-    jobs.rewrite_fact_clustered(spark, SAMPLE).count()
-    tables = star_build.ensure_star(spark, SAMPLE, jobs.output_root(spark))
-    root = tables.path("fact_vote_clustered").replace("file:", "")
-    files = glob.glob(os.path.join(root, "edition_year=*", "*.parquet"))
+    files = [path.replace("file://", "") for path in jobs.rewrite_fact_clustered(spark, SAMPLE).inputFiles()]
     assert files
     for path in files:
         t = pq.read_table(path, columns=["viewer_sk", "participant_sk"])

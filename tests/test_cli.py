@@ -20,4 +20,4 @@ def test_build_star_from_the_command_line(tmp_path):
         assert name in done.stdout
     builds = os.listdir(tmp_path / "out" / "builds")
     assert len(builds) == 1
-    assert os.path.exists(tmp_path / "out" / "builds" / builds[0] / "_published" / "_SUCCESS")
+    assert os.path.exists(tmp_path / "out" / "builds" / builds[0] / "published")

@@ -6,7 +6,6 @@ import os
 from starmart.plans import build as star_build
 from starmart.plans import jobs
 from starmart.runtime import output_root
-from starmart.sources.tables import read_raw_tables
 
 from compare import spark_rows
 from sample_data import data
@@ -21,9 +20,7 @@ def _local(path: str) -> str:
 def test_published_viewer_dimension_has_no_natural_key(spark):
     staged = jobs.build_dim_viewer(spark, SAMPLE)
     assert {"viewer_id", "vote_category"} <= set(staged.columns)
-    raw = read_raw_tables(spark, SAMPLE, spread_small=False)
-    run = jobs._run_dir(spark, "dim_viewer",
-                        [raw.audience, raw.age_bands, raw.counties, raw.ballots])
+    run = os.path.dirname(os.path.dirname(staged.inputFiles()[0]))
     published = spark.read.parquet(run + "/dim_viewer")
     assert published.columns == ["viewer_sk", "viewer_age_group", "viewer_county",
                                  "viewer_category"]
