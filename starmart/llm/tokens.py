@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -31,36 +32,56 @@ def pieces(text: str) -> list[str]:
     return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
 
 
-class PieceEncoder:
-    """Encodes texts piece by piece and remembers the ids of common pieces.
+# A word of Latin letters, perhaps with a line break and a blank before it and
+# signs behind it.  Tokenizers part these from the word.  The apostrophe is no
+# such sign, as it splits contractions.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_PLAIN = re.compile(rf"(\n?)( ?[{_LETTERS}]+)([!-&(-/:-@\[-`{{-~]*)")
+
+
+class PieceEncoder(dict):
+    """The ids of each piece as bytes, worked out when it is first asked for.
 
     ``remember`` bounds the pieces kept, and so the memory; once it is
-    reached, further pieces are encoded whenever they occur.
+    reached, further pieces are encoded whenever they occur.  Plain words go
+    straight to the tokenizer's model, with letters in the form that its
+    normalizer and splitter give them; that is several times faster than a
+    pass through all its parts, which other pieces take.
     """
 
     def __init__(self, path: str, remember: int = 500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self._tokenizer = Tokenizer.from_file(path)
+        super().__init__({"": b""})
+        self.tokenizer = Tokenizer.from_file(path)
+        self._tokenize = self.tokenizer.model.tokenize
         self._remember = remember
-        self._known: dict[str, bytes] = {"": b""}
-
-    def _encode(self, new: list[str]) -> dict[str, bytes]:
-        found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        return {piece: np.array(e.ids, "<u4").tobytes() for piece, e in zip(new, found)}
+        letters = [chr(code) for code in range(256) if re.fullmatch(f"[{_LETTERS}]", chr(code))]
+        self._forms = {ord(letter): self._prepared(letter) for letter in letters}
+        self._forms[ord(" ")] = self._prepared(" a").removesuffix(self._prepared("a"))
+
+    def _prepared(self, text: str) -> str:
+        """``text`` as the tokenizer hands it to its model."""
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
+
+    def __missing__(self, piece: str) -> bytes:
+        plain = _PLAIN.fullmatch(piece)
+        if plain and plain[2] != piece:
+            ids = b"".join(map(self.__getitem__, plain.groups()))
+        elif plain:
+            ids = array("I", [token.id for token in self._tokenize(piece.translate(self._forms))]).tobytes()
+        else:
+            ids = array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        if len(self) < self._remember:
+            self[piece] = ids
+        return ids
 
     def __call__(self, text: str | None) -> np.ndarray:
         """The ids of ``text`` (none for NULL) as unsigned 32-bit integers."""
-        cut, known = pieces(text or ""), self._known
-        try:
-            return np.frombuffer(b"".join(map(known.__getitem__, cut)), "<u4")
-        except KeyError:
-            new = self._encode(list({piece for piece in cut if piece not in known}))
-            if len(known) + len(new) <= self._remember:
-                known.update(new)
-                return np.frombuffer(b"".join(map(known.__getitem__, cut)), "<u4")
-            return np.frombuffer(b"".join(known.get(p) or new.get(p, b"") for p in cut), "<u4")
+        return np.frombuffer(b"".join(map(self.__getitem__, pieces(text or ""))), "<u4")
 
 
 @lru_cache(maxsize=2)

@@ -86,12 +86,23 @@ def test_segments_round_trip(ids):
     assert token_store.decode_segment(stored, 1, 2).tolist() == ids[1024:2048]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_pieces_give_the_ids_of_whole_texts(name):
+    encode = encoder(tokenizer_path(name))
+    parts = [" ", "\n", "  ", "\t", "\xa0", "\0", "Word", "été", "ÅÉß", "e\u0301", "İ", "Σ", "日本", "'s", "'", ".", "?!", "-", "_", "42",
+             "²", "a", "I", "<|endoftext|>", "<|", "×", "🙂", "\x85", "\r\n"]
+    random.seed(7)
+    for _ in range(5000):
+        text = "".join(random.choices(parts, k=random.randint(0, 9)))
+        assert encode(text).tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_stored_tokens_equal_the_tokenizers(spark, docs, empty, rows, tmp_path):
     path = tokenizer_path("byte_bpe_50k.json")
     token_store.write_tokens(docs, f"{tmp_path}/tokens", path, end_id=2, segment_ids=5000)
     found = token_store.read_tokens(spark, f"{tmp_path}/tokens").orderBy("start").collect()
     assert [r.doc_id for r in found] == sorted((r[0] for r in rows), key=lambda i: -1 if i is None else i)
-    plain, texts, start = encoder(path)._tokenizer, {r[0]: r[1] for r in rows}, 0
+    plain, texts, start = encoder(path).tokenizer, {r[0]: r[1] for r in rows}, 0
     for row in found:
         ids = np.array([*plain.encode(texts[row.doc_id] or "", add_special_tokens=False).ids, 2], "<u4")
         assert (row.start, row.n_tokens, row.ids_crc32) == (start, len(ids), zlib.crc32(ids))
