@@ -6,16 +6,20 @@ Every bit position has a vector of radius+1 binary digits, and mask v holds
 the positions whose vector has an odd product with v.  At most ``radius``
 vectors leave some v orthogonal to all of them, so for every linked pair at
 least one mask avoids all the differing bits: no link can be missed.
+
+Very many near copies can agree on all bits of a mask.  Where they do, masks
+over the other bits divide them again, by the same rule.  A quarter of the bits
+is then left to differ, so no group has more than 65,536 fingerprints.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.text import lower_words
@@ -23,6 +27,8 @@ from starmart.operators.graph import connected_components
 
 BITS = 64
 _AT_ONCE = 1 << 16
+# Groups with more fingerprints than this are divided by further masks.
+CROWDED = 10_000
 
 
 def fingerprint(text: str | None, shingle: int = 3) -> int:
@@ -42,13 +48,18 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(hashes)).tobytes(), "big")
 
 
-def covering_masks(radius: int) -> list[int]:
-    """The masks of all tables for ``radius`` differing bits."""
+def covering_masks(radius: int, positions: Sequence[int] = range(BITS)) -> list[int]:
+    """The masks of all tables for ``radius`` differing bits at ``positions``."""
     vectors = 1 << (radius + 1)
-    return [sum(1 << i for i in range(BITS) if ((i % vectors) & v).bit_count() % 2)
+    return [sum(1 << bit for i, bit in enumerate(positions) if ((i % vectors) & v).bit_count() % 2)
             for v in range(1, vectors)]
 
 
+def finer_masks(mask: int, radius: int) -> list[int]:
+    """``mask`` with the covering masks of all bits that it leaves out."""
+    return [mask | more for more in covering_masks(radius, [i for i in range(BITS) if not mask >> i & 1])]
+
+
 def _signed(value: int) -> int:
     return value - (1 << BITS) if value >> (BITS - 1) else value
 
@@ -69,13 +80,29 @@ def spanning_links(members: np.ndarray, radius: int) -> list[tuple[int, int]]:
     return links
 
 
+def _longs(masks: list[int]) -> Column:
+    return F.array(*[F.lit(_signed(mask)) for mask in masks])
+
+
+def _slots(prints: DataFrame, masks: Column) -> DataFrame:
+    """Where each fingerprint lies in the table of each of its ``masks``."""
+    return (prints.select("fp", F.explode(masks).alias("mask"))
+            .select("fp", "mask", F.col("fp").bitwiseAND(F.col("mask")).alias("key")))
+
+
 def link_fingerprints(distinct: DataFrame, radius: int) -> DataFrame:
     """Links (src, dst) between the ``fp`` values of ``distinct`` that keep
     every group of reachable fingerprints connected."""
-    keys = F.array(*[F.struct(F.lit(i).alias("table"), F.col("fp").bitwiseAND(F.lit(_signed(mask))).alias("key"))
-                     for i, mask in enumerate(covering_masks(radius))])
-    shared = (distinct.select("fp", F.explode(keys).alias("slot"))
-              .groupBy("slot.table", "slot.key").agg(F.collect_list("fp").alias("members"))
+    masks = covering_masks(radius)
+    slots = _slots(distinct, _longs(masks))
+    crowded = (slots.groupBy("mask", "key").count().where(F.col("count") > CROWDED)
+               .select("mask", "key").checkpoint(eager=True))
+    if not crowded.isEmpty():
+        finer = F.create_map(*[c for mask in masks for c in (F.lit(_signed(mask)), _longs(finer_masks(mask, radius)))])
+        divided = _slots(slots.join(crowded, ["mask", "key"], "left_semi"), finer[F.col("mask")])
+        slots = slots.join(crowded, ["mask", "key"], "left_anti").unionByName(divided)
+    # Different masks can have the same finer one, so a slot may get a value twice.
+    shared = (slots.groupBy("mask", "key").agg(F.collect_set("fp").alias("members"))
               .where(F.size("members") > 1).select("members"))
 
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -230,9 +230,34 @@ def test_covering_masks_find_every_near_pair():
     for _ in range(2000):
         change = sum(1 << bit for bit in random.sample(range(64), 3))
         assert any(not change & mask for mask in masks)
+        assert any(not change & finer for mask in masks if not change & mask for finer in simhash.finer_masks(mask, 3))
+    assert all(finer.bit_count() == 48 for mask in masks for finer in simhash.finer_masks(mask, 3))
 
 
-def test_near_duplicates_equal_all_pairs(docs, empty, rows):
+def test_crowded_slots_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "CROWDED", 20)
+    random.seed(2)
+    centres = [random.getrandbits(64) for _ in range(5)]
+    prints = sorted({random.choice(centres) ^ sum(1 << bit for bit in random.sample(range(64), random.randint(0, 4)))
+                     for _ in range(600)})
+    table = spark.createDataFrame([(p - 2**64 if p >> 63 else p,) for p in prints], "fp long")
+    group = {p: p for p in prints}
+
+    def join(pairs):
+        for a, b in pairs:
+            if group[a] != group[b]:
+                old, new = sorted((group[a], group[b]), reverse=True)
+                group.update({p: new for p, g in group.items() if g == old})
+        return dict(group)
+
+    found = join([(r.src % 2**64, r.dst % 2**64) for r in simhash.link_fingerprints(table, 3).collect()])
+    assert found == join([(a, b) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= 3])
+
+
+@pytest.mark.parametrize("crowded", [simhash.CROWDED, 1])
+def test_near_duplicates_equal_all_pairs(docs, empty, rows, crowded, monkeypatch):
+    monkeypatch.setattr(simhash, "CROWDED", crowded)
+
     def plain(text):
         words = split(text and text.encode().lower().decode())
         if not words:
