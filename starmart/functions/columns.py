@@ -3,8 +3,11 @@ expression, so it stays inside whole-stage code generation."""
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column
@@ -118,6 +121,27 @@ def lenient_equals(column: ColumnLike, value: str) -> Column:
     return F.collate(_col(column), LENIENT_COLLATION) == F.collate(F.lit(value), LENIENT_COLLATION)
 
 
+@cache
+def _accents() -> tuple[str, str]:
+    """Characters to replace and what replaces them: accented letters by their
+    base letters, and combining marks (last) by nothing."""
+    letters, marks = {}, []
+    for char in map(chr, range(0x80, sys.maxunicode + 1)):
+        if unicodedata.category(char)[0] == "M":
+            marks.append(char)
+        elif unicodedata.decomposition(char):
+            base = [c for c in unicodedata.normalize("NFD", char) if unicodedata.category(c)[0] != "M"]
+            if len(base) == 1 and base[0] != char:
+                letters[char] = base[0]
+    return "".join([*letters, *marks]), "".join(letters.values())
+
+
+def lenient_form(column: ColumnLike) -> Column:
+    """A text without outer spaces, accents and upper case, so that texts which
+    differ in nothing else become equal."""
+    return F.translate(F.lower(F.trim(_col(column))), *_accents())
+
+
 def seconds_between(start: ColumnLike, end: ColumnLike) -> Column:
     """Whole seconds from ``start`` to ``end``, fractions dropped (toward zero)."""
     return whole_seconds(micros_between(start, end))

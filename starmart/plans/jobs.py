@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from starmart.operators import graph
 from starmart.operators.checks import orphans
 from starmart.plans import ballots as ballot_plans
-from starmart.plans import behaviour, corrections, docstore, estimates, reports, voting
+from starmart.plans import behaviour, corrections, docstore, estimates, reports, votes, voting
 from starmart.plans.build import build_star as run_star_build
 from starmart.plans.build import ensure_star, published_build, star_snapshot
 from starmart.plans.strict import strict_fact_load
@@ -246,8 +246,19 @@ def export_vote_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_documents(spark, location, schemas.VOTE_DOCUMENT)
 
 
+def export_edition_view(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The edition view of a fresh export, stored with one folder for each
+    edition, so that a lookup reads only its own."""
+    location = path_join(_run_dir(spark, "export_edition_view"), "view")
+    view = docstore.export_edition_view(export_vote_documents(spark, input_dir))
+    write_clustered(view, location, partition_by=["key"], sort_by=["id"])
+    names = schemas.EXPORTED_VIEW.fieldNames()
+    return spark.read.schema(schemas.EXPORTED_VIEW).parquet(location).select(*names)
+
+
 def export_view_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
-    return docstore.export_view_lookup(export_vote_documents(spark, input_dir), key=2021)
+    """One key of the stored view of a fresh export."""
+    return docstore.export_view_lookup(export_edition_view(spark, input_dir), key=2021)
 
 
 def export_selector_find(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -346,6 +357,24 @@ def latest_ballot_versions(spark: SparkSession, input_dir: str) -> DataFrame:
     return ballot_plans.latest_ballot_versions(read_raw(spark, input_dir, "ballots"))
 
 
+def clean_votes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every current vote in its registered spelling and priced, stored as a table."""
+    location = path_join(_run_dir(spark, "clean_votes"), "votes")
+    performers, audience, counties = (read_raw(spark, input_dir, name) for name in ("performers", "audience", "counties"))
+    cleaned = votes.clean_votes(latest_ballot_versions(spark, input_dir), performers, audience, counties)
+    refresh_table(cleaned, location, schema=schemas.CLEAN_VOTE)
+    return spark.read.schema(schemas.CLEAN_VOTE).parquet(location)
+
+
+def act_audience_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many voters each two acts share.  The voters of each act are stored
+    first, as they are read several times."""
+    location = path_join(_run_dir(spark, "act_audience_overlap"), "voters")
+    refresh_table(votes.act_voters(latest_ballot_versions(spark, input_dir), read_raw(spark, input_dir, "performers")),
+                  location)
+    return votes.audience_overlap(spark.read.parquet(location))
+
+
 def repeat_voting_days(spark: SparkSession, input_dir: str) -> DataFrame:
     return ballot_plans.repeat_voting_days(read_raw(spark, input_dir, "ballots"))
 

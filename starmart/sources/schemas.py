@@ -63,6 +63,32 @@ RAW_TABLES = {
     "doc_store": DOC_STORE,
 }
 
+# Votes made ready for analysis.
+CLEAN_VOTE = T.StructType([
+    T.StructField("ballot_id", T.LongType()),
+    T.StructField("viewer_id", T.LongType()),
+    T.StructField("edition_year", T.IntegerType()),
+    T.StructField("vote_date", T.DateType()),
+    T.StructField("participant_name", T.StringType()),
+    T.StructField("acts", T.LongType()),
+    T.StructField("participant_county", T.StringType()),
+    T.StructField("viewer_county", T.StringType()),
+    T.StructField("home_vote", T.BooleanType()),
+    T.StructField("vote_category", T.IntegerType()),
+    T.StructField("vote_mode", T.StringType()),
+    T.StructField("vote", T.IntegerType()),
+    T.StructField("cost", T.DecimalType(4, 2)),
+])
+
+# The view of exported documents by edition.
+EXPORTED_VIEW = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("key", T.IntegerType()),
+    T.StructField("vote", T.IntegerType()),
+    T.StructField("vote_method", T.StringType()),
+    T.StructField("participant_name", T.StringType()),
+])
+
 # Star tables.
 DIM_PARTICIPANT = T.StructType([
     T.StructField("participant_sk", T.LongType()),

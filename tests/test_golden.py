@@ -100,7 +100,7 @@ def test_documents_view_and_selector(golden):
     star, _ = golden
     documents = docstore.export_documents(star)
     assert documents.count() == 16
-    view = rows(docstore.export_view_lookup(documents, 2021), "vote", "vote_method",
+    view = rows(docstore.export_view_lookup(docstore.export_edition_view(documents), 2021), "vote", "vote_method",
                 "participant_name")
     assert view == [(5, "Facebook", "Aria")]
     found = rows(docstore.export_selector_find(documents, 2020, "Instagram"), "vote", "viewer_sk")
