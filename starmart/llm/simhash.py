@@ -120,11 +120,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3,
     """Group ``docs`` (doc_id, text) by linked fingerprints.
 
     Returns one row for each input row: doc_id, fp (the fingerprint as a
-    signed long), component_id (the least doc_id that links reach) and the
-    columns of ``also``, expressions over ``docs`` to carry along.  NULL text
-    counts as empty; texts without words share fingerprint zero.  A NULL
-    doc_id is never the least unless its group has no other.  The session
-    needs a checkpoint directory.
+    signed long), component_id (the least doc_id that links reach), group (a
+    fingerprint that stands for all linked ones) and the columns of ``also``,
+    expressions over ``docs`` to carry along.  Groups share a component_id
+    where doc_id is NULL or repeated, but never a group.  NULL text counts as
+    empty; texts without words share fingerprint zero.  A NULL doc_id is never
+    the least unless its group has no other.  The session needs a checkpoint
+    directory.
     """
     also = also or {}
     simhash = F.pandas_udf(lambda texts: pd.Series([_signed(fingerprint(t, shingle)) for t in texts],
@@ -136,8 +138,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3,
     groups = distinct.join(linked.withColumnRenamed("node", "fp"), "fp", "left").select(
         "fp", "least", F.coalesce("component", "fp").alias("group"))
     least = groups.groupBy("group").agg(F.min("least").alias("component_id"))
-    return (prints.join(groups.join(least, "group").select("fp", "component_id"), "fp")
-            .select("doc_id", "fp", "component_id", *also))
+    return (prints.join(groups.join(least, "group").select("fp", "component_id", "group"), "fp")
+            .select("doc_id", "fp", "component_id", "group", *also))
 
 
 def deduplicate(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
@@ -147,7 +149,7 @@ def deduplicate(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame
     text_key = F.xxhash64(F.coalesce("text", F.lit("")))
     found = near_duplicates(docs, shingle, radius, also={"text_key": text_key})
     # One group's members may be very many, so each group keeps a single minimum.
-    keep = (found.groupBy("component_id")
+    keep = (found.groupBy("group")
             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("n"), "doc_id", "text_key")).alias("k"))
             .select(F.col("k.doc_id").alias("_id"), F.col("k.text_key").alias("_key")))
     keyed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("_id"), text_key.alias("_key"))

@@ -277,3 +277,10 @@ def test_near_duplicates_equal_all_pairs(docs, empty, rows, crowded, monkeypatch
     kept = simhash.deduplicate(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(set(least.values()))
     assert simhash.deduplicate(empty).count() == 0
+
+
+def test_unlike_texts_stay_whatever_their_ids(spark):
+    table = spark.createDataFrame([(None, prose(1, 80)), (None, "quite another text"), (None, prose(1, 80)),
+                                   (5, prose(2, 80)), (5, "and one more of them"), (5, prose(2, 80))], "doc_id long, text string")
+    kept = sorted((r.doc_id or 0, r.text) for r in simhash.deduplicate(table).collect())
+    assert kept == sorted({(r.doc_id or 0, r.text) for r in table.collect()})
