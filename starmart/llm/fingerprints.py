@@ -25,18 +25,14 @@ _GAP = r"[ \t\x0B\f\r]"
 _ODD = r"[!#%')+\-/13579;=?ACEGIKMOQSUWY\[\]_acegikmoqsuwy{}]"
 _PHRASE = rf"(?:\S++{_GAP}++){{0,3}}?\S*{_ODD}(?!\S)|\S++(?:{_GAP}++\S++){{0,3}}+"
 
-_HASHES = 4
-# Phrases are counted modulo 2^14, once for each hash bit.  Each long holds
-# four counts 16 bits apart, so that no sum runs into the next count.
-_GROUPS, _LANES = 16, 4
-_ONE = 0x0001000100010001
-# The coordinates of a vector: hashes, the number of phrases, and the counts.
-_MASKS = [(1 << 62) - 1] * _HASHES + [0x3FFF] + [0x3FFF * _ONE] * _GROUPS
-_ONES = [1] * (_HASHES + 1) + [_ONE] * _GROUPS
-
-
-def _longs(values: list[int]) -> Column:
-    return F.array(*[F.lit(v).cast("long") for v in values])
+# The coordinates of a vector: hashes, the number of phrases, and for each hash
+# bit how many phrases set it.  All are modulo 2^62, so that sums of two fit a
+# long and counts never wrap.
+_HASHES, _BITS = 4, 64
+_MASK, _HALF = (1 << 62) - 1, 1 << 61
+# Within one text two bits are counted at a time, 32 bits apart: a string has
+# less than 2^31 bytes, and a phrase with its gap takes two.
+_PAIR = 0x0000000100000001
 
 
 def fingerprint(text: str | Column) -> Column:
@@ -46,29 +42,26 @@ def fingerprint(text: str | Column) -> Column:
     phrases = F.transform(F.regexp_extract_all(whole, F.lit(_PHRASE), F.lit(0)), lambda p: F.xxhash64(p))
     # Arrays of one element hold a value that is used several times below.
     hashes = F.transform(F.array(paragraphs), lambda ps: F.transform(
-        F.sequence(F.lit(1), F.lit(_HASHES)), lambda i: _sum(ps, lambda p: F.xxhash64(i, p), _MASKS[0], _MASKS[0])))[0]
-    counts = F.transform(F.array(phrases), lambda hs: F.concat(
-        F.array(F.size(hs).cast("long").bitwiseAND(_MASKS[_HASHES])),
-        F.transform(F.sequence(F.lit(0), F.lit(_GROUPS - 1)), lambda i: _sum(
-            hs, lambda h: F.call_function("shiftrightunsigned", h, i), _MASKS[-1], _ONE))))[0]
+        F.sequence(F.lit(1), F.lit(_HASHES)), lambda i: _sum(ps, lambda p: F.xxhash64(i, p).bitwiseAND(_MASK))))[0]
+    counts = F.transform(F.array(phrases), lambda hs: F.concat(F.array(F.size(hs).cast("long")), F.flatten(F.transform(
+        F.transform(F.sequence(F.lit(0), F.lit(_BITS // 2 - 1)), lambda i: F.aggregate(
+            hs, F.lit(0).cast("long"), lambda total, h: total + F.call_function("shiftrightunsigned", h, i).bitwiseAND(_PAIR))),
+        lambda pair: F.array(pair.bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(pair, 32))))))[0]
     return F.concat(hashes, counts)
 
 
-def _sum(items: Column, value: Callable[[Column], Column], mask: int, part: int) -> Column:
-    """The sum of the bits ``part`` of each value, without what exceeds ``mask``."""
-    return F.aggregate(items, F.lit(0).cast("long"),
-                       lambda total, item: (total + value(item).bitwiseAND(part)).bitwiseAND(mask))
+def _sum(items: Column, value: Callable[[Column], Column]) -> Column:
+    return F.aggregate(items, F.lit(0).cast("long"), lambda total, item: (total + value(item)).bitwiseAND(_MASK))
 
 
 def add(a: str | Column, b: str | Column) -> Column:
     """The fingerprint of the paragraphs behind ``a`` and ``b`` together."""
-    return F.zip_with(F.zip_with(a, b, lambda x, y: x + y), _longs(_MASKS), lambda x, mask: x.bitwiseAND(mask))
+    return F.zip_with(a, b, lambda x, y: (x + y).bitwiseAND(_MASK))
 
 
 def subtract(a: str | Column, b: str | Column) -> Column:
     """The fingerprint of ``a`` without the paragraphs behind ``b``."""
-    opposite = F.zip_with(F.zip_with(_longs(_MASKS), b, lambda mask, y: mask - y), _longs(_ONES), lambda x, one: x + one)
-    return add(a, F.zip_with(opposite, _longs(_MASKS), lambda x, mask: x.bitwiseAND(mask)))
+    return F.zip_with(a, b, lambda x, y: (x - y).bitwiseAND(_MASK))
 
 
 def as_text(value: str | Column) -> Column:
@@ -78,15 +71,11 @@ def as_text(value: str | Column) -> Column:
 
 def _signs(value: str | Column) -> Column:
     """For each hash bit, how many more phrases set it than not."""
-    half = F.lit(1 << 13)
-
-    def excess(v: Column, i: Column) -> Column:
-        word = F.get(v, (_HASHES + 1 + F.floor(i / _LANES)).cast("int"))
-        count = F.call_function("shiftrightunsigned", word, 16 * (i % _LANES)).bitwiseAND(0x3FFF)
-        return (2 * count - F.get(v, F.lit(_HASHES)) + half).bitwiseAND(0x3FFF) - half
+    def signed(count: Column) -> Column:
+        return (count + _HALF).bitwiseAND(_MASK) - _HALF
 
     return F.transform(F.array(value), lambda v: F.transform(
-        F.sequence(F.lit(0), F.lit(_GROUPS * _LANES - 1)), lambda i: excess(v, i)))[0]
+        F.slice(v, _HASHES + 2, _BITS), lambda count: (2 * signed(count) - signed(F.get(v, F.lit(_HASHES)))).cast("double")))[0]
 
 
 def likeness(a: str | Column, b: str | Column) -> Column:
@@ -96,7 +85,7 @@ def likeness(a: str | Column, b: str | Column) -> Column:
     of about an eighth.  Equal fingerprints have likeness 1.
     """
     def dot(x: Column, y: Column) -> Column:
-        return F.aggregate(F.zip_with(x, y, lambda p, q: (p * q).cast("double")), F.lit(0.0), lambda t, p: t + p)
+        return F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda t, p: t + p)
 
     def cosine(pair: Column) -> Column:
         size = F.sqrt(dot(pair[0], pair[0]) * dot(pair[1], pair[1]))

@@ -67,6 +67,15 @@ def test_fingerprints_tell_like_texts_from_others(spark):
     assert near > 0.5 > far and text_a != text_b and len(text_a) == len(text_b)
 
 
+def test_likeness_holds_for_very_many_phrases(spark):
+    text = "same " * 10_000
+    table = spark.createDataFrame([(text, text[:25_000], text + "\n" + text)], "a string, b string, c string")
+    prints = table.select(*[fingerprints.fingerprint(c).alias(c) for c in table.columns])
+    found = prints.select(fingerprints.likeness("a", "b"), fingerprints.likeness("b", "c"),
+                          fingerprints.likeness("b", fingerprints.subtract("c", "a"))).first()
+    assert list(found) == pytest.approx([1, 1, 1])
+
+
 def test_classifier_on_held_out_texts(spark):
     texts = [(i, prose(i, 40).replace("a ", "a## " if i % 2 else "a "), i % 2) for i in range(400)] + [(400, None, None), (401, "", 1)]
     table = spark.createDataFrame(texts, "doc_id long, text string, label int")
