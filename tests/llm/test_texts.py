@@ -233,6 +233,18 @@ def test_formats_are_learned_from_patterns(spark, docs, empty):
     assert credentials.mask_secrets(empty).count() == 0
 
 
+def test_bare_random_keys_are_found(spark):
+    # Invented credentials: random letters and digits without a common beginning.
+    random.seed(4)
+    made = ["".join(random.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=40)) for _ in range(300)]
+    words = "ordinary sentences about gardens, windows and mountains between international neighbours".split()
+    table = spark.createDataFrame([(i, " ".join(random.choices(words, k=100)) + (" token = " if i < 250 else " only ") + key)
+                                   for i, key in enumerate(made)], "doc_id long, text string")
+    found = {r.doc_id: r.masked for r in credentials.mask_secrets(table).selectExpr("doc_id", "text masked").collect()}
+    assert sum(key in found[i] for i, key in enumerate(made)) == 0
+    assert all(found[i].count("[secret]") == 1 and len(found[i].split()) >= 101 for i in found)
+
+
 def test_covering_masks_find_every_near_pair():
     masks = simhash.covering_masks(3)
     random.seed(1)
