@@ -12,7 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import credentials, language_model, line_rules, mixing, packing, passages, quality, simhash, token_store
+from starmart.llm import (benchmark_leaks, credentials, language_model, line_rules, mixing, packing, passages, quality,
+                          simhash, source_divergence, token_store)
 from starmart.llm.text import bucket_of, read_documents
 from starmart.llm.tokens import tokenizer_path
 from starmart.runtime import ensure_checkpoint_dir, path_join
@@ -83,3 +84,20 @@ def near_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     return simhash.near_duplicates(read_documents(spark, input_dir)).select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def source_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How the words of each source differ from those of its language's others."""
+    ensure_checkpoint_dir(spark)
+    return source_divergence.audit_sources(read_documents(spark, input_dir))
+
+
+def leaked_benchmark_items(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How much of each text repeats passages of ``benchmark``, and of which items."""
+    ensure_checkpoint_dir(spark)
+    benchmark = spark.read.parquet(path_join(input_dir, "benchmark.parquet"))
+    marked = benchmark_leaks.mark_leaks(read_documents(spark, input_dir).select("doc_id", "text"), benchmark)
+    n_hit = benchmark_leaks.leaked_words(F.col("leaks.spans"))
+    return marked.select(
+        "doc_id", "leaks.n_words", n_hit.alias("n_hit"), F.size("leaks.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("leaks.items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
