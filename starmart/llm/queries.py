@@ -12,8 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import (benchmark_leaks, credentials, language_model, line_rules, mixing, packing, passages, quality,
-                          simhash, source_divergence, token_store)
+from starmart.llm import (benchmark_leaks, credentials, language_model, line_rules, manifest, mixing, packing, passages,
+                          quality, simhash, source_divergence, token_store)
 from starmart.llm.text import bucket_of, read_documents
 from starmart.llm.tokens import tokenizer_path
 from starmart.runtime import ensure_checkpoint_dir, path_join
@@ -101,3 +101,12 @@ def leaked_benchmark_items(spark: SparkSession, input_dir: str) -> DataFrame:
     return marked.select(
         "doc_id", "leaks.n_words", n_hit.alias("n_hit"), F.size("leaks.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("leaks.items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def manifest_proofs(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Store a manifest of all documents in the checkpoint directory, and prove
+    a copy of them in which a fifth of the texts lost their capital letters."""
+    location = path_join(ensure_checkpoint_dir(spark), f"manifest-{uuid.uuid4().hex}")
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    received = F.when(bucket_of("doc_id", 5) == 0, lower).otherwise(F.col("text"))
+    return manifest.prove_copy(read_documents(spark, input_dir), received, location)
