@@ -54,7 +54,8 @@ def _numbered_leaves(docs: DataFrame, received: Column) -> DataFrame:
     *others, text = [F.col(name) for name in FIELDS]
     leaves = docs.select("source", "doc_id", record_digest(*others, text).alias("digest"),
                          record_digest(*others, received).alias("received"))
-    ranked = add_surrogate_key(leaves, "rank", ["source", "doc_id", "digest", "received"])
+    # Numbering reads its input twice; the checkpoint saves hashing all texts again.
+    ranked = add_surrogate_key(leaves.checkpoint(eager=True), "rank", ["source", "doc_id", "digest", "received"])
     sources = ranked.groupBy(F.col("source").alias("of")).agg(F.min("rank").alias("first"), F.count("rank").alias("nodes"))
     trees = add_surrogate_key(sources, "tree", ["of"])
     return (ranked.join(trees, F.col("source").eqNullSafe(F.col("of")))
