@@ -4,7 +4,13 @@ A passage is a window of consecutive words.  Almost all windows occur once, so
 a count-min sketch filters first: every partition counts hashes of its windows
 in fixed rows of cells, and the cells of all partitions are added up.  A cell
 can only overestimate, so a window whose cells stayed below two is certainly
-unique.  A second pass groups only the other windows, by their own hashes.
+unique.  A second pass groups only the other windows, by 96 bits of their own
+hashes: they are dealt out and sorted once, and the first document of each is
+the one that keeps it.
+
+Windows of very many documents would crowd one task.  The sketch shows which
+these are, so they are counted first, and the few most frequent ones are looked
+up where they occur instead of being dealt out.
 
 The sketch counts a window under the least hash among its shorter runs of
 words.  Equal windows agree on it, and neighbouring windows mostly share it, so
@@ -19,7 +25,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,10 +38,13 @@ RUN = 6
 CELL_BITS, SLICE_BITS, ROWS = 27, 22, 2
 _SLICES = 1 << (CELL_BITS - SLICE_BITS)
 _AT_ONCE = 1 << 21
+# Windows of at least so many documents are looked up, the most frequent first.
+FREQUENT, LOOKED_UP = 1000, 1 << 18
+_MIX = np.uint64(0xFF51AFD7ED558CCD)
 
 
 def _runs(hashes: np.ndarray, size: int) -> np.ndarray:
-    """A hash for each ``size`` consecutive words."""
+    """A hash for each ``size`` consecutive words with these hashes."""
     n = max(0, len(hashes) - size + 1)
     out = np.zeros(n, np.uint64)
     for i in range(size):
@@ -45,22 +54,30 @@ def _runs(hashes: np.ndarray, size: int) -> np.ndarray:
     return out ^ (out >> np.uint64(32))
 
 
-def window_hashes(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+class Windows:
     """All windows of ``size`` words within one text each: the number of the
-    text, the window's first word, its hash, and the least hash among the runs
-    in it, which stands for it in the sketch.  NULL has none."""
-    found = [(text or b"").split() for text in texts.cast(pa.binary()).to_pylist()]
-    lengths = np.fromiter(map(len, found), np.int64, len(found))
-    words = hash_words(list(chain.from_iterable(found)))
-    text = np.repeat(np.arange(len(found)), lengths)
-    place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    windows, run = _runs(words, size), min(RUN, size)
-    short = _runs(words, run)
-    least = short[:len(windows)].copy()
-    for i in range(1, size - run + 1):
-        np.minimum(least, short[i:len(windows) + i], out=least)
-    whole = np.flatnonzero((place + size <= lengths[text])[:len(windows)])
-    return text[whole], place[whole], windows[whole], least[whole]
+    ``text``, the ``place`` of the first word, and ``least``, the least hash
+    among the runs in it, which stands for it in the sketch.  NULL has none."""
+
+    def __init__(self, texts: pa.Array, size: int):
+        found = [(text or b"").split() for text in texts.cast(pa.binary()).to_pylist()]
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        self._words, self._size = hash_words(list(chain.from_iterable(found))), size
+        text = np.repeat(np.arange(len(found)), lengths)
+        place = np.arange(len(text)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        run, count = min(RUN, size), max(0, len(text) - size + 1)
+        short = _runs(self._words, run)
+        least = short[:count].copy()
+        for i in range(1, size - run + 1):
+            np.minimum(least, short[i:count + i], out=least)
+        self._whole = np.flatnonzero((place + size <= lengths[text])[:count])
+        self.text, self.place, self.least = text[self._whole], place[self._whole], least[self._whole]
+
+    def names(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The chosen windows by two hashes, of 64 and of 32 bits."""
+        at = self._whole[chosen]
+        check = _runs((self._words ^ (self._words >> np.uint64(29))) * _MIX, self._size)[at]
+        return _runs(self._words, self._size)[at].view(np.int64), (check >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
 def _cells(hashes: np.ndarray) -> list[np.ndarray]:
@@ -70,8 +87,8 @@ def _cells(hashes: np.ndarray) -> list[np.ndarray]:
 
 
 def sketch_repeats(docs: DataFrame, size: int) -> np.ndarray:
-    """A bit for each cell of the merged sketch: whether it counted two or
-    more.  A window counts once for each document."""
+    """Two bits for each cell of the merged sketch: whether it counted two or
+    more, and FREQUENT or more.  A window counts once for each document."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, total = [], 0
 
@@ -87,7 +104,8 @@ def sketch_repeats(docs: DataFrame, size: int) -> np.ndarray:
 
         for batch in batches:
             for part in slices(batch):
-                text, _, _, least = window_hashes(part["text"], size)
+                windows = Windows(part["text"], size)
+                text, least = windows.text, windows.least
                 # Neighbours mostly agree; what is left is told apart by text.
                 new = np.append(True, (least[1:] != least[:-1]) | (text[1:] != text[:-1]))[:len(least)]
                 own = least[new] ^ (text[new].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -103,8 +121,8 @@ def sketch_repeats(docs: DataFrame, size: int) -> np.ndarray:
         counts, current = None, None
 
         def repeated() -> pa.RecordBatch:
-            return pa.RecordBatch.from_pydict({"slice": pa.array([current], pa.int32()),
-                                               "bits": [np.packbits(counts > 1, bitorder="little").tobytes()]})
+            bits = [np.packbits(counts >= least, bitorder="little").tobytes() for least in (2, FREQUENT)]
+            return pa.RecordBatch.from_pydict({"slice": pa.array([current], pa.int32()), "bits": [b"".join(bits)]})
 
         for batch in batches:
             for number, cells in zip(batch["slice"].to_pylist(), batch["cells"]):
@@ -119,34 +137,99 @@ def sketch_repeats(docs: DataFrame, size: int) -> np.ndarray:
     merged = (docs.select("text").mapInArrow(count, "slice int, cells binary")
               .repartition(ROWS * _SLICES, "slice").sortWithinPartitions("slice")
               .mapInArrow(merge, "slice int, bits binary"))
-    bits = np.zeros((ROWS * _SLICES, 1 << (SLICE_BITS - 3)), np.uint8)
+    bits = np.zeros((2, ROWS * _SLICES, 1 << (SLICE_BITS - 3)), np.uint8)
     for row in merged.toLocalIterator():
-        bits[row["slice"]] = np.frombuffer(row["bits"], np.uint8)
-    return bits.reshape(ROWS, -1)
+        bits[:, row["slice"]] = np.frombuffer(row["bits"], np.uint8).reshape(2, -1)
+    return bits.reshape(2, ROWS, -1)
 
 
-def maybe_repeated(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    """Whether all cells of each hash counted two or more."""
+def in_cells(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Whether the bits of all cells of each hash are set."""
     out = np.ones(len(hashes), bool)
     for of_row, cells in zip(bits, _cells(hashes)):
         out &= (of_row[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8)) & 1 > 0
     return out
 
 
-def _candidates(docs: DataFrame, size: int, sketch: Broadcast) -> DataFrame:
-    """The windows that may be repeated: their hash, doc_id, row and place."""
+def frequent_windows(docs: DataFrame, size: int, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The names of at most LOOKED_UP windows that FREQUENT documents or more
+    have, sorted, and the least doc_id of each."""
+    if not bits.any():
+        return np.zeros(0, _NAME), np.zeros(0, np.int64)
+    sketch = docs.sparkSession.sparkContext.broadcast(bits)
+
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                text, place, hashes, least = window_hashes(part["text"], size)
-                found = np.flatnonzero(maybe_repeated(least, sketch.value))
+                found = Windows(part["text"], size)
+                chosen = np.flatnonzero(in_cells(found.least, sketch.value))
+                yield pa.RecordBatch.from_arrays(
+                    [*map(pa.array, found.names(chosen)), part["doc_id"].take(pa.array(found.text[chosen]))], ["window", "hash", "doc_id"])
+
+    counted = (docs.select("doc_id", "text").mapInArrow(windows, "window long, hash int, doc_id long").groupBy("window", "hash")
+               .agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first")).where((F.col("n") >= FREQUENT) & F.col("first").isNotNull()))
+    rows = counted.orderBy(F.desc("n")).limit(LOOKED_UP).select("window", "hash", "first").toArrow()
+    names = _named(*(rows[c].to_numpy() for c in ("window", "hash")))
+    order = np.argsort(names)
+    return names[order], rows["first"].to_numpy()[order]
+
+
+_NAME = np.dtype([("window", np.int64), ("hash", np.int32)])
+
+
+def _named(window: np.ndarray, check: np.ndarray) -> np.ndarray:
+    names = np.zeros(len(window), _NAME)
+    names["window"], names["hash"] = window, check
+    return names
+
+
+def _later_places(docs: DataFrame, size: int) -> DataFrame:
+    """The windows (doc_id, row, place) that also start in an earlier document."""
+    bits = sketch_repeats(docs, size)
+    context = docs.sparkSession.sparkContext
+    repeated, frequent = context.broadcast(bits[0]), context.broadcast(frequent_windows(docs, size, bits[1]))
+
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, first = frequent.value
+        for batch in batches:
+            for part in slices(batch):
+                found = Windows(part["text"], size)
+                chosen = np.flatnonzero(in_cells(found.least, repeated.value))
+                (window, check), of = found.names(chosen), found.text[chosen]
+                later = np.zeros(len(chosen), bool)
+                if len(known):
+                    names = _named(window, check)
+                    at = np.minimum(np.searchsorted(known, names), len(known) - 1)
+                    is_known = known[at] == names
+                    doc_id = pc.fill_null(part["doc_id"], np.iinfo(np.int64).max).to_numpy()[of]
+                    later = is_known & (doc_id > first[at])
+                    # These are settled, so they can be dealt out by any number.
+                    window = np.where(later, window + found.place[chosen] + doc_id, window)
+                    keep = later | ~is_known
+                    window, check, of, later, chosen = (values[keep] for values in (window, check, of, later, chosen))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[found].view(np.int64)), part["doc_id"].take(pa.array(text[found])),
-                     part["row"].take(pa.array(text[found])), pa.array(place[found].astype(np.int32))],
-                    ["window", "doc_id", "row", "place"])
+                    [pa.array(window), pa.array(check), pa.array(later), part["doc_id"].take(pa.array(of)), part["row"].take(pa.array(of)),
+                     pa.array(found.place[chosen].astype(np.int32))], ["window", "hash", "later", "doc_id", "row", "place"])
 
-    return docs.select("doc_id", "row", "text").mapInArrow(
-        windows, "window long, doc_id long, row long, place int")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name = first = None
+        for batch in batches:
+            settled = batch["later"].to_numpy(zero_copy_only=False)
+            names = _named(np.where(settled, 0, batch["window"].to_numpy()), batch["hash"].to_numpy())
+            ids = pc.fill_null(batch["doc_id"], np.iinfo(np.int64).max).to_numpy()
+            starts = np.append(True, names[1:] != names[:-1])[:len(names)]
+            # A window may go on from the batch before.
+            least = ids[np.maximum.accumulate(np.where(starts, np.arange(len(ids)), 0))]
+            if len(ids) and name is not None and names[0] == name:
+                going_on = np.cumsum(starts) == 1
+                least = np.where(going_on, first, least)
+            if len(ids):
+                name, first = names[-1], least[-1]
+            yield batch.filter(pa.array(settled | (ids > least))).select(["doc_id", "row", "place"])
+
+    order = ["later", "window", "hash", F.col("doc_id").asc_nulls_last()]
+    return (docs.mapInArrow(candidates, "window long, hash int, later boolean, doc_id long, row int, place int")
+            .repartition("window").sortWithinPartitions(*order).mapInArrow(compare, "doc_id long, row int, place int"))
 
 
 def remove_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
@@ -158,20 +241,18 @@ def remove_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
     what is left.  NULL text has no words.  Rows that share a doc_id do not
     take words from each other; a NULL doc_id is greater than any other.
     """
-    keyed = docs.withColumn("_doc_id", F.col("doc_id").cast("long")).withColumn("_row", F.xxhash64("doc_id", "text"))
-    texts = keyed.select(F.col("_doc_id").alias("doc_id"), F.col("_row").alias("row"), "text")
-    sketch = docs.sparkSession.sparkContext.broadcast(sketch_repeats(docs, size))
-    found = _candidates(texts, size, sketch)
-    first = found.groupBy(F.col("window").alias("_window")).agg(F.min("doc_id").alias("first"))
-    later = found.join(first, F.col("window") == F.col("_window")).where("doc_id > first or (doc_id is null and first is not null)")
-    places = later.groupBy(F.col("row").alias("_of")).agg(F.collect_set("place").alias("_places"))
+    # Rows that share a doc_id are told apart by their texts.
+    keyed = docs.withColumns({"_doc_id": F.col("doc_id").cast("long"), "_row": F.hash("text")})
+    later = _later_places(keyed.select(F.col("_doc_id").alias("doc_id"), F.col("_row").alias("row"), "text"), size)
+    places = later.groupBy(F.col("doc_id").alias("_of"), F.col("row").alias("_of_row")).agg(F.collect_set("place").alias("_places"))
 
     @F.pandas_udf("n_words long, n_removed long, kept string")
     def keep(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([without(text, starts, size) for text, starts in zip(texts, places)],
                             columns=["n_words", "n_removed", "kept"])
 
-    return (keyed.join(places, F.col("_row") == F.col("_of"), "left")
+    same = F.col("_doc_id").eqNullSafe(F.col("_of")) & (F.col("_row") == F.col("_of_row"))
+    return (keyed.join(places, same, "left")
             .withColumn("unique", keep("text", "_places")).select(*docs.columns, "unique"))
 
 

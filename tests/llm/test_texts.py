@@ -199,7 +199,9 @@ def test_line_rules(docs, empty, rows):
     assert line_rules.clean_documents(empty).count() == 0
 
 
-def test_passages_of_earlier_documents_go(docs, empty, rows):
+@pytest.mark.parametrize("frequent", [passages.FREQUENT, 2])
+def test_passages_of_earlier_documents_go(docs, empty, rows, frequent, monkeypatch):
+    monkeypatch.setattr(passages, "FREQUENT", frequent)
     size, first = 13, {}
     order = lambda doc_id: math.inf if doc_id is None else doc_id
     for doc_id, text, *_ in rows:
