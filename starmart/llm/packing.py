@@ -3,8 +3,8 @@
 Documents longer than a window are cut into full windows and a rest.  Each
 partition then places its pieces, longest first, into the open window with
 the least room that still holds them, found in a segment tree indexed by
-remaining room.  Partitions pack on their own, so nothing is shuffled and at
-most a few windows of each partition stay part-filled.
+remaining room.  Partitions pack on their own, and large ones in blocks, so
+nothing is shuffled and at most a few windows of each block stay part-filled.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
           " sequence_id long, offset long")
 # Bits of a sequence id that number the windows of one partition.
 _LOCAL_BITS = 33
+# Tokens that are packed at once, 64 MB of them.
+_BLOCK = 1 << 24
 
 
 class RoomTree:
@@ -78,28 +80,47 @@ def best_fit(lengths: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     return where, offset
 
 
-def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2048) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2048, with_ids: bool = False) -> DataFrame:
     """Pack ``docs`` (doc_id, text) into sequences of at most ``window`` tokens.
 
     A document is the ids of its whole text and ``end_id``; NULL text counts
     as empty, so every row has at least one token.  Returns one row for each
     piece: doc_id, start (its document's ids before it), length, ids_crc32 (of
     its ids as little-endian unsigned 32-bit integers), doc_tokens,
-    sequence_id and offset (in that sequence, without gaps from 0).  Rows that
-    repeat are packed each on their own.
+    sequence_id and offset (in that sequence, without gaps from 0), and with
+    ``with_ids`` the ids themselves.  Rows that repeat are packed each on their
+    own.
     """
+    schema = PIECES + (", ids array<int>" if with_ids else "")
+
     def partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end, cut = encoder(tokenizer), np.array([end_id], "<u4"), []
+        encode, end = encoder(tokenizer), np.array([end_id], "<u4")
+        cut, held, tokens, first = [], [], 0, TaskContext.get().partitionId() << _LOCAL_BITS
+
+        def packed() -> pa.RecordBatch:
+            nonlocal first
+            columns = [pa.array(values, pa.int64()) for values in zip(*cut)]
+            where, offset = best_fit(columns[2].to_numpy(), window)
+            columns += [pa.array(first + where), pa.array(offset)]
+            first += int(where.max()) + 1
+            if with_ids:
+                ends = np.cumsum([0, *map(len, held)], dtype=np.int32)
+                columns.append(pa.ListArray.from_arrays(ends, np.concatenate(held).view(np.int32)))
+            return pa.RecordBatch.from_arrays(columns, [field.split()[0] for field in schema.split(", ")])
+
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 ids = np.concatenate([encode(text), end])
-                cut += [(doc_id, at, len(part), zlib.crc32(part), len(ids))
-                        for at in range(0, len(ids), window) for part in [ids[at:at + window]]]
+                for at in range(0, len(ids), window):
+                    part = ids[at:at + window]
+                    cut.append((doc_id, at, len(part), zlib.crc32(part), len(ids)))
+                    if with_ids:
+                        held.append(part)
+                tokens += len(ids)
+                if tokens >= _BLOCK:
+                    yield packed()
+                    cut, held, tokens = [], [], 0
         if cut:
-            columns = [pa.array(values, pa.int64()) for values in zip(*cut)]
-            where, offset = best_fit(columns[2].to_numpy(), window)
-            sequence = (TaskContext.get().partitionId() << _LOCAL_BITS) + where
-            names = [field.split()[0] for field in PIECES.split(",")]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(sequence), pa.array(offset)], names)
+            yield packed()
 
-    return docs.select("doc_id", "text").mapInArrow(partition, PIECES)
+    return docs.select("doc_id", "text").mapInArrow(partition, schema)

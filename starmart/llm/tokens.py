@@ -12,6 +12,8 @@ import numpy as np
 # White space as the tokenizers' patterns see it (the Unicode property).
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = re.compile(rf"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+# Bytes that a remembered piece takes besides its text and ids.
+_ENTRY = 160
 _RUNS = ("  ", " \n", "\n ", "\n\n", "\0")
 
 
@@ -42,14 +44,14 @@ _PLAIN = re.compile(rf"(\n?)( ?[{_LETTERS}]+)([!-&(-/:-@\[-`{{-~]*)")
 class PieceEncoder(dict):
     """The ids of each piece as bytes, worked out when it is first asked for.
 
-    ``remember`` bounds the pieces kept, and so the memory; once it is
+    ``remember`` bounds the memory of the pieces kept, in bytes; once it is
     reached, further pieces are encoded whenever they occur.  Plain words go
     straight to the tokenizer's model, with letters in the form that its
     normalizer and splitter give them; that is several times faster than a
     pass through all its parts, which other pieces take.
     """
 
-    def __init__(self, path: str, remember: int = 500_000):
+    def __init__(self, path: str, remember: int = 64_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -75,8 +77,9 @@ class PieceEncoder(dict):
             ids = array("I", [token.id for token in self._tokenize(piece.translate(self._forms))]).tobytes()
         else:
             ids = array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
-        if len(self) < self._remember:
+        if self._remember > 0:
             self[piece] = ids
+            self._remember -= _ENTRY + len(piece) + len(ids)
         return ids
 
     def __call__(self, text: str | None) -> np.ndarray:
