@@ -7,13 +7,16 @@ document that loses too much of its text this way is rejected.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.text import WORD
+from starmart.llm.text import WORD, slices
 
 SYMBOLS = "#*$%&|<>"
 
@@ -114,6 +117,17 @@ def line_first_rules(docs: DataFrame) -> DataFrame:
 def clean_documents(docs: DataFrame) -> DataFrame:
     """The documents that the rules keep, each without its failing lines.
     Columns are those of ``docs``; ``n_chars``, where present, is renewed."""
-    kept = line_first_rules(docs.select(F.struct("*").alias("doc"), "text")).where("rules.kept")
-    cleaned = {"text": F.col("rules.cleaned"), "n_chars": F.length("rules.cleaned").cast("long")}
-    return kept.select(*[cleaned.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
+    # Only what is kept leaves the Python workers, so a filter on the verdict
+    # cannot make Spark apply the rules twice.
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                cleaned = [rules[5] if rules[-1] else None for rules in map(assess, part["text"].to_pylist())]
+                kept = part.filter(pa.array([text is not None for text in cleaned], pa.bool_()))
+                texts = pa.array([text for text in cleaned if text is not None], pa.string())
+                renewed = {"text": texts, "n_chars": pc.utf8_length(texts)}
+                yield pa.RecordBatch.from_arrays(
+                    [renewed[field.name].cast(field.type) if field.name in renewed else kept[i]
+                     for i, field in enumerate(kept.schema)], kept.schema.names)
+
+    return docs.mapInArrow(clean, docs.schema)
