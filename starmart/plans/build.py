@@ -28,7 +28,7 @@ from starmart.sources.tables import (RawTables, read_raw_tables, refresh_table,
 
 # Bumped whenever the layout or the rules of a build change, so a new
 # version never reuses tables written by an older one.
-BUILD_FORMAT = "star-v3"
+BUILD_FORMAT = "star-v4"
 
 STAR_TABLES = ("dim_participant", "dim_time", "dim_viewer", "fact_vote", "vote_quarantine")
 
@@ -117,19 +117,14 @@ def build_star(spark: SparkSession, raw: RawTables, out_dir: str) -> DataFrame:
         refresh_table(voting.publish_viewer(tables.read(spark, "stage_viewer")),
                       tables.path("dim_viewer"), schema=schemas.DIM_VIEWER)
     if todo("fact_vote", "vote_quarantine", "load_summary"):
-        with voting.classified_ballots(
-                raw.ballots,
-                tables.read(spark, "dim_participant"),
-                tables.read(spark, "dim_time"),
-                tables.read(spark, "stage_viewer")) as classified:
-            # Three writes over the same persisted rows, run concurrently.
-            _concurrently([
-                lambda: write_fact(voting.facts_of(classified), tables.path("fact_vote")),
-                lambda: refresh_table(voting.quarantine_of(classified),
-                                      tables.path("vote_quarantine")),
-                lambda: refresh_table(voting.load_summary(classified),
-                                      tables.path("load_summary")),
-            ])
+        classified = voting.store_classified(
+            raw.ballots, tables.read(spark, "dim_participant"), tables.read(spark, "dim_time"),
+            tables.read(spark, "stage_viewer"), path_join(tables.root, "classified"))
+        _concurrently([
+            lambda: write_fact(voting.facts_of(classified), tables.path("fact_vote")),
+            lambda: refresh_table(voting.quarantine_of(classified), tables.path("vote_quarantine")),
+            lambda: refresh_table(voting.load_summary(classified), tables.path("load_summary")),
+        ])
     record(spark, path_join(_build_dir(out_dir, snapshot), "published"),
            {"root": tables.root, **{name: tables.path(name) for name in _STORED}})
     return table_counts(spark, tables)

@@ -57,20 +57,21 @@ def strict_fact_load(spark: SparkSession, raw: RawTables, out_dir: str, *,
                        (voting.dim_participant, voting.dim_time, voting.stage_viewer)]
             dimensions = tuple(f.result() for f in futures)
     participants, times, viewers = dimensions
-    with voting.classified_ballots(raw.ballots, participants, times, viewers) as classified:
-        # Seven numbers: the only rows brought back to the client.
-        counts = {r["check_name"]: int(r["flagged_rows"])
-                  for r in voting.check_counts(classified).collect()}
-        ordered = [(name, counts[name]) for name in voting.CHECKS]
-        checks = spark.createDataFrame(ordered, _CHECKS)
-        if any(v for _, v in ordered):
-            if raise_on_failure:
-                raise LoadRejected(dict(ordered))
-            return StrictLoadResult(checks, dict(ordered), written=False)
-        refresh_table(participants, path_join(out_dir, "dim_participant"),
-                      schema=schemas.DIM_PARTICIPANT)
-        refresh_table(times, path_join(out_dir, "dim_time"), schema=schemas.DIM_TIME)
-        refresh_table(voting.publish_viewer(viewers), path_join(out_dir, "dim_viewer"),
-                      schema=schemas.DIM_VIEWER)
-        write_fact(voting.facts_of(classified), path_join(out_dir, "fact_vote"))
-        return StrictLoadResult(checks, dict(ordered), written=True)
+    # Evaluated for the counts, and again only for a load without failures.
+    classified = voting.classify_resolved(voting.resolve_ballots(raw.ballots, participants, times, viewers))
+    # Seven numbers: the only rows brought back to the client.
+    counts = {r["check_name"]: int(r["flagged_rows"])
+              for r in voting.check_counts(classified).collect()}
+    ordered = [(name, counts[name]) for name in voting.CHECKS]
+    checks = spark.createDataFrame(ordered, _CHECKS)
+    if any(v for _, v in ordered):
+        if raise_on_failure:
+            raise LoadRejected(dict(ordered))
+        return StrictLoadResult(checks, dict(ordered), written=False)
+    refresh_table(participants, path_join(out_dir, "dim_participant"),
+                  schema=schemas.DIM_PARTICIPANT)
+    refresh_table(times, path_join(out_dir, "dim_time"), schema=schemas.DIM_TIME)
+    refresh_table(voting.publish_viewer(viewers), path_join(out_dir, "dim_viewer"),
+                  schema=schemas.DIM_VIEWER)
+    write_fact(voting.facts_of(classified), path_join(out_dir, "fact_vote"))
+    return StrictLoadResult(checks, dict(ordered), written=True)

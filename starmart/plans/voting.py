@@ -18,21 +18,18 @@ All keys are gap-free 1..N in ascending natural-key order, NULLs first.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.tariff import category_label, vote_cost
 from starmart.operators.keys import add_surrogate_key, lookup_key
 from starmart.operators.star import Dimension, Star
 from starmart.operators.transform import enrich, members, present_in
-from starmart.runtime import broadcast_if_small
 from starmart.sources import schemas
-from starmart.sources.tables import RawTables
+from starmart.sources.tables import RawTables, refresh_table
 
 # The integrity checks of the fact load, in the order a ballot is tested.
 CHECKS = (
@@ -46,6 +43,7 @@ CHECKS = (
 )
 
 LOADED = "loaded"
+KEY_TRIPLE = ("participant_sk", "viewer_sk", "time_sk")
 BALLOT_COLUMNS = [f.name for f in schemas.BALLOTS.fields]
 FACT_COLUMNS = [f.name for f in schemas.FACT_VOTE.fields]
 
@@ -144,23 +142,27 @@ def resolve_ballots(ballots: DataFrame, participants: DataFrame, times: DataFram
     }).drop("_p", "_t", "_v")
 
 
-def classify_resolved(resolved: DataFrame) -> DataFrame:
+def repeated_keys(resolved: DataFrame) -> DataFrame:
+    """Key triples that more than one resolved ballot has: how many do
+    (``_n_all``), and how many of those also pass the width check
+    (``_n_clean``).  Grouping aggregates map side, so a hot triple never lands
+    on one task."""
+    return (resolved.where(F.col("_resolved")).groupBy(*KEY_TRIPLE)
+            .agg(F.count(F.lit(1)).alias("_n_all"),
+                 F.count(F.when(~F.col("flag_too_long"), F.lit(1))).alias("_n_clean"))
+            .where(F.col("_n_all") > 1))
+
+
+def classify_resolved(resolved: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """Add the repeated-key check and the outcome to resolved ballots.
 
     ``flag_repeated_key`` marks rows that resolve all three keys and share
     their key triple with another such row.  ``outcome`` is ``'loaded'`` or
     the first failing check; for it, only rows that also pass the width
-    check compete for a triple.
+    check compete for a triple.  ``repeated`` may pass the stored
+    :func:`repeated_keys` of ``resolved``, whose size the planner then knows.
     """
-    triple = ["participant_sk", "viewer_sk", "time_sk"]
-    # Key triples held by more than one resolved row.  Grouping aggregates map
-    # side, and only repeated triples are joined back (broadcast when their
-    # checked count is small), so a hot triple never lands on one task.
-    repeated = (resolved.where(F.col("_resolved")).groupBy(*triple)
-                .agg(F.count(F.lit(1)).alias("_n_all"),
-                     F.count(F.when(~F.col("flag_too_long"), F.lit(1))).alias("_n_clean"))
-                .where(F.col("_n_all") > 1))
-    b = resolved.join(broadcast_if_small(repeated), triple, "left")
+    b = resolved.join(repeated_keys(resolved) if repeated is None else repeated, list(KEY_TRIPLE), "left")
     first_failure = None
     for check in CHECKS[:-1]:
         cond = F.col(f"flag_{check}")
@@ -174,26 +176,28 @@ def classify_resolved(resolved: DataFrame) -> DataFrame:
     }).drop("_resolved", "_n_all", "_n_clean"))
 
 
-@contextmanager
-def classified_ballots(ballots: DataFrame, participants: DataFrame, times: DataFrame,
-                       viewers: DataFrame) -> Iterator[DataFrame]:
+def store_classified(ballots: DataFrame, participants: DataFrame, times: DataFrame,
+                     viewers: DataFrame, location: str, partition_by: Sequence[str] = (),
+                     also: Mapping[str, Column] | None = None) -> DataFrame:
     """Resolve, price and check every ballot row (see :func:`resolve_ballots`
-    and :func:`classify_resolved`).
+    and :func:`classify_resolved`), and store the result once in ``location``.
 
-    The resolved rows are persisted (memory, then disk) while the block
-    runs, so the fact, the quarantine and the counts each read them once;
-    lost blocks are recomputed from lineage.
+    The fact, the quarantine and the counts are all read from these rows, each
+    with only its own columns.  The lookups run twice, for the repeated keys and
+    for the rows; neither needs the ballots to be kept or shuffled while the
+    lookup tables can be broadcast.
     """
-    resolved = resolve_ballots(ballots, participants, times, viewers).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield classify_resolved(resolved)
-    finally:
-        resolved.unpersist()
+    spark = ballots.sparkSession
+    resolved = resolve_ballots(ballots, participants, times, viewers)
+    refresh_table(repeated_keys(resolved), f"{location}/repeated_keys")
+    classified = classify_resolved(resolved, spark.read.parquet(f"{location}/repeated_keys"))
+    rows = classified.select(*BALLOT_COLUMNS, *KEY_TRIPLE, "member_year", "cost", "outcome").withColumns(also or {})
+    refresh_table(rows, f"{location}/ballots", partition_by=partition_by)
+    return spark.read.schema(rows.schema).parquet(f"{location}/ballots")
 
 
 def facts_of(classified: DataFrame) -> DataFrame:
-    """The loaded rows of :func:`classify_ballots`, in the fact schema."""
+    """The loaded rows of classified ballots, in the fact schema."""
     return (classified.where(F.col("outcome") == LOADED)
             .select("participant_sk", "viewer_sk", "time_sk",
                     F.col("member_year").alias("edition_year"), "vote", "cost", "vote_mode"))
