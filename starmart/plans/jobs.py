@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from starmart.operators import graph
 from starmart.operators.checks import orphans
 from starmart.plans import ballots as ballot_plans
-from starmart.plans import behaviour, corrections, docstore, estimates, reports, votes, voting
+from starmart.plans import arrivals, behaviour, corrections, docstore, estimates, reports, votes, voting
 from starmart.plans.build import build_star as run_star_build
 from starmart.plans.build import ensure_star, published_build, star_snapshot
 from starmart.plans.strict import strict_fact_load
@@ -121,6 +121,13 @@ def rewrite_fact_clustered(spark: SparkSession, input_dir: str) -> DataFrame:
     return spark.read.schema(schemas.FACT_VOTE).parquet(out).select(*voting.FACT_COLUMNS)
 
 
+def incremental_star_load(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The facts of a star that grows by four years of arriving ballots at a time;
+    what an earlier run loaded is not loaded again."""
+    table, _ = _feed_dirs(spark, "incremental_star_load", input_dir)
+    return arrivals.arrived_facts(arrivals.load_arrivals(spark, read_raw_tables(spark, input_dir), table))
+
+
 def fact_orphans_against(spark: SparkSession, input_dir: str, dim_participant: DataFrame
                          ) -> DataFrame:
     """Facts whose participant key has no row in ``dim_participant``."""
