@@ -122,10 +122,21 @@ def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
     return parsed.withColumn("_status", status)
 
 
-def typed_documents(parsed: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
-    """Valid, non-deleted documents with every ``schema`` field read strictly."""
-    staged = with_fields(parsed, schema.fieldNames(), keep)
-    return staged.select(*keep, *[_typed(f.name, f.dataType).alias(f.name) for f in schema.fields])
+def typed_or_rejected(parsed: DataFrame, schema: T.StructType, id_column: str = "doc_id",
+                      body: str = "body") -> DataFrame:
+    """All bodies in one pass: the id, ``kind`` ('document', 'deleted' or
+    'invalid'), every ``schema`` field read strictly (NULL unless a document),
+    and ``rejected_body``, the body where it is invalid.
+
+    Nothing is filtered: Spark would move a filter on the kind below the parsed
+    column and parse every body a second time.
+    """
+    kept = [id_column, "kind", "rejected_body"]
+    kinds = parsed.withColumns({"kind": F.col("_status"), "rejected_body": F.when(F.col("_status") == "invalid", F.col(body))})
+    values = kinds.select(*kept, *[F.when(F.col("kind") == "document", field_value(F.col("_doc"), f)).alias(f"__v_{f}")
+                                   for f in schema.fieldNames()])
+    typed = values.select("*", *[F.schema_of_variant(F.col(f"__v_{f}")).alias(f"__s_{f}") for f in schema.fieldNames()])
+    return typed.select(*kept, *[_typed(f.name, f.dataType).alias(f.name) for f in schema.fields])
 
 
 def _truthy_value(value: Column, kind: Column) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from starmart.operators import graph
 from starmart.operators.checks import orphans
 from starmart.plans import ballots as ballot_plans
-from starmart.plans import arrivals, behaviour, corrections, docstore, estimates, reports, votes, voting
+from starmart.plans import arrivals, behaviour, corrections, docimport, docstore, estimates, reports, votes, voting
 from starmart.plans.build import build_star as run_star_build
 from starmart.plans.build import ensure_star, published_build, star_snapshot
 from starmart.plans.strict import strict_fact_load
@@ -274,12 +274,16 @@ def export_selector_find(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def read_document_store(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Typed documents; unparseable bodies are stored in a quarantine table."""
-    store = read_raw(spark, input_dir, "doc_store")
-    out = _run_dir(spark, "document_store")
-    typed, rejected = docstore.read_document_store(store)
-    refresh_table(rejected, path_join(out, "rejected_bodies"))
-    return typed
+    """Typed documents; bodies that cannot be read are stored beside them."""
+    out = path_join(_run_dir(spark, "document_store"), "documents")
+    return docstore.store_documents(read_raw(spark, input_dir, "doc_store"), out)[0]
+
+
+def import_vote_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The facts of a star of its own, made from the stored documents."""
+    out = _run_dir(spark, "import_vote_documents")
+    documents, _ = docstore.store_documents(read_raw(spark, input_dir, "doc_store"), path_join(out, "documents"))
+    return docimport.import_documents(documents, read_raw(spark, input_dir, "editions"), out).facts
 
 
 def edition_view(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -40,3 +40,4 @@ def _load() -> dict[str, str]:
 
 
 ORACLE_SQL: dict[str, str] = _load()
+ORACLE_SQL["import_vote_documents"] = ORACLE_SQL["import_vote_documents"].replace("{documents}", ORACLE_SQL["read_document_store"])

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import types as T
 
 from starmart.operators import documents as docs
-from starmart.plans import docstore
+from starmart.plans import docimport, docstore
 from starmart.sources.documents import read_documents, write_documents
 from starmart.sources import schemas
 
@@ -37,8 +37,8 @@ def store(spark):
     return spark.createDataFrame(rows, schemas.DOC_STORE)
 
 
-def test_typed_read_sets_wrong_kinds_to_null(store):
-    typed, rejected = docstore.read_document_store(store)
+def test_typed_read_sets_wrong_kinds_to_null(store, tmp_path):
+    typed, rejected = docstore.store_documents(store, str(tmp_path / "documents"))
     got = {r["doc_id"]: r for r in typed.collect()}
     assert set(got) == set(BODIES) - {"i"}
     assert got["a"]["edition_year"] == 2021 and got["a"]["cost"] == 0.5
@@ -96,3 +96,33 @@ def test_kinds_of_variant_values(spark):
                           for f in "abcdez"]).first()
     assert tuple(row) == ("integer", "decimal", "string", "null", "array", None)
     assert parsed.select(docs.typed_field(parsed["_doc"], "a", T.LongType())).first()[0] == 1
+
+
+def test_imported_documents_keep_their_attributes(spark, tmp_path):
+    """Made-up documents: NULL attributes, attributes that differ only in NULL,
+    a repeated key, and one document for each reason to be set aside."""
+    full = {"viewer_sk": 7, "viewer_age_group": "18-24", "viewer_county": "Cork", "viewer_category": None, "participant_name": "Aria",
+            "participant_county": None, "edition_year": 2020, "vote_date": "2020-02-29", "vote": 3, "cost": 0.5, "vote_mode": "TV"}
+    changes = {"a": {}, "b": {"viewer_county": None}, "c": {"participant_county": ""}, "d": {"vote_date": "2020-03-01", "vote": None},
+               "e": {"participant_name": "Émile"}, "f": {"participant_name": "Émile", "vote": 1}, "g": {"viewer_sk": None},
+               "h": {"participant_name": None}, "i": {"edition_year": 1999}, "j": {"edition_year": None}, "k": {"vote_date": "2021-02-29"},
+               "l": {"vote_date": "2020-2-1"}, "m": {"vote_date": None}}
+    rows = [(name, *[(full | change | {"participant_sk": 1, "timeSK": 2})[f] for f in docstore.DOCUMENT_FIELDS.fieldNames()])
+            for name, change in changes.items()]
+    documents = spark.createDataFrame(rows, T.StructType([T.StructField("doc_id", T.StringType()), *docstore.DOCUMENT_FIELDS.fields]))
+    editions = spark.createDataFrame([(2020,), (2021,), (None,)], "edition_year int")
+    star = docimport.import_documents(documents, editions, str(tmp_path / "import"))
+    reasons = {row.doc_id: row.reason for row in star.quarantine.collect()}
+    assert reasons == {"e": "repeated_key", "f": "repeated_key", "g": "no_viewer", "h": "no_participant", "i": "unknown_edition",
+                       "j": "unknown_edition", "k": "no_date", "l": "no_date", "m": "no_date"}
+    back = star.facts.drop("edition_year")
+    for name, (key, attributes) in docimport.DIMENSIONS.items():
+        members = star.dimensions[name]
+        assert sorted(row[0] for row in members.select(key).collect()) == list(range(1, members.count() + 1))
+        back = back.join(members, key)
+    found = {row.doc_id: row for row in back.collect()}
+    assert set(found) == set("abcd")
+    for name, row in found.items():
+        expected = full | changes[name]
+        expected["old_viewer_sk"] = expected.pop("viewer_sk")
+        assert {field: row[field] for field in expected} == expected
