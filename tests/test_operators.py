@@ -13,6 +13,9 @@ from starmart.operators import documents as docs
 from starmart.operators.checks import ambiguous_keys, key_violations, orphans, too_long
 from starmart.operators.transform import (conform, enrich, members, present_in, slice_by, stage,
                                           where_same)
+from starmart.plans.votes import clean_votes
+
+from fixture import raw_tables
 
 
 def test_stage_widens_an_empty_copy_and_appends_by_name(spark):
@@ -100,3 +103,10 @@ def test_spread_only_touches_coarse_inputs(spark):
     assert spread(coarse, 8).rdd.getNumPartitions() == 8
     assert spread(fine, 8) is fine
     assert sorted(r.id for r in spread(coarse, 8).collect()) == list(range(100))
+
+
+def test_clean_votes_are_not_multiplied(spark):
+    raw = raw_tables(spark)
+    clean = lambda audience, counties: sorted(map(tuple, clean_votes(raw.ballots, raw.performers, audience, counties).collect()), key=str)
+    twice = clean(raw.audience.union(raw.audience), raw.counties.union(raw.counties))
+    assert twice == clean(raw.audience, raw.counties) and len(twice) == raw.ballots.count()
