@@ -159,15 +159,28 @@ def frequent_windows(docs: DataFrame, size: int, bits: np.ndarray) -> tuple[np.n
     sketch = docs.sparkSession.sparkContext.broadcast(bits)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Table] = []
+
+        def counted() -> pa.Table:
+            groups = pa.concat_tables(held).group_by(["window", "hash"], use_threads=False).aggregate([("n", "sum"), ("first", "min")])
+            return groups.rename_columns({"n_sum": "n", "first_min": "first"}).select(["window", "hash", "n", "first"])
+
         for batch in batches:
             for part in slices(batch):
                 found = Windows(part["text"], size)
                 chosen = np.flatnonzero(in_cells(found.least, sketch.value))
-                yield pa.RecordBatch.from_arrays(
-                    [*map(pa.array, found.names(chosen)), part["doc_id"].take(pa.array(found.text[chosen]))], ["window", "hash", "doc_id"])
-
-    counted = (docs.select("doc_id", "text").mapInArrow(windows, "window long, hash int, doc_id long").groupBy("window", "hash")
-               .agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first")).where((F.col("n") >= FREQUENT) & F.col("first").isNotNull()))
+                window, check = found.names(chosen)
+                held.append(pa.table({"window": window, "hash": check, "n": np.ones(len(chosen), np.int64),
+                                      "first": part["doc_id"].take(pa.array(found.text[chosen]))}))
+                if sum(map(len, held)) >= _AT_ONCE:
+                    held = [counted()]
+                    if len(held[0]) >= _AT_ONCE // 2:
+                        yield from held.pop().to_batches()
+        if held:
+            yield from counted().to_batches()
+
+    counted = (docs.select("doc_id", "text").mapInArrow(windows, "window long, hash int, n long, first long").groupBy("window", "hash")
+               .agg(F.sum("n").alias("n"), F.min("first").alias("first")).where((F.col("n") >= FREQUENT) & F.col("first").isNotNull()))
     rows = counted.orderBy(F.desc("n")).limit(LOOKED_UP).select("window", "hash", "first").toArrow()
     names = _named(*(rows[c].to_numpy() for c in ("window", "hash")))
     order = np.argsort(names)
@@ -184,7 +197,12 @@ def _named(window: np.ndarray, check: np.ndarray) -> np.ndarray:
 
 
 def _later_places(docs: DataFrame, size: int) -> DataFrame:
-    """The windows (doc_id, row, place) that also start in an earlier document."""
+    """The windows that also start in an earlier document: doc_id, row and an
+    array of places.
+
+    Neighbouring windows with the same least run are dealt out together, by that
+    run, so the rest of a row is there once for several windows.
+    """
     bits = sketch_repeats(docs, size)
     context = docs.sparkSession.sparkContext
     repeated, frequent = context.broadcast(bits[0]), context.broadcast(frequent_windows(docs, size, bits[1]))
@@ -195,41 +213,66 @@ def _later_places(docs: DataFrame, size: int) -> DataFrame:
             for part in slices(batch):
                 found = Windows(part["text"], size)
                 chosen = np.flatnonzero(in_cells(found.least, repeated.value))
-                (window, check), of = found.names(chosen), found.text[chosen]
-                later = np.zeros(len(chosen), bool)
+                names, of = _named(*found.names(chosen)), found.text[chosen]
+                settled = np.zeros(len(chosen), bool)
                 if len(known):
-                    names = _named(window, check)
                     at = np.minimum(np.searchsorted(known, names), len(known) - 1)
                     is_known = known[at] == names
-                    doc_id = pc.fill_null(part["doc_id"], np.iinfo(np.int64).max).to_numpy()[of]
-                    later = is_known & (doc_id > first[at])
-                    # These are settled, so they can be dealt out by any number.
-                    window = np.where(later, window + found.place[chosen] + doc_id, window)
+                    later = is_known & (_ids(part["doc_id"])[of] > first[at])
                     keep = later | ~is_known
-                    window, check, of, later, chosen = (values[keep] for values in (window, check, of, later, chosen))
+                    names, of, settled, chosen = names[keep], of[keep], later[keep], chosen[keep]
+                place, least = found.place[chosen], found.least[chosen]
+                # What is settled needs no company, so its rows go anywhere.
+                least = np.where(settled, found.least[chosen] * _MIX + of.astype(np.uint64), least).view(np.int64)
+                new = np.append(True, (least[1:] != least[:-1]) | (of[1:] != of[:-1]) | (place[1:] != place[:-1] + 1)
+                                | (settled[1:] != settled[:-1]))[:len(chosen)]
+                starts = np.flatnonzero(new)
+                ends = pa.array(np.append(starts, len(chosen)).astype(np.int32))
+                # A settled row has places but no names to compare.
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(window), pa.array(check), pa.array(later), part["doc_id"].take(pa.array(of)), part["row"].take(pa.array(of)),
-                     pa.array(found.place[chosen].astype(np.int32))], ["window", "hash", "later", "doc_id", "row", "place"])
+                    [pa.array(least[starts]), pa.array(settled[starts]), part["doc_id"].take(pa.array(of[starts])),
+                     part["row"].take(pa.array(of[starts])), pa.array(place[starts].astype(np.int32)),
+                     pa.ListArray.from_arrays(ends, pa.array(names["window"])), pa.ListArray.from_arrays(ends, pa.array(names["hash"]))],
+                    ["least", "settled", "doc_id", "row", "place", "windows", "hashes"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name = first = None
+        # The windows of the last run so far, sorted, with their first documents.
+        run, seen, first = None, np.zeros(0, _NAME), np.zeros(0, np.int64)
         for batch in batches:
-            settled = batch["later"].to_numpy(zero_copy_only=False)
-            names = _named(np.where(settled, 0, batch["window"].to_numpy()), batch["hash"].to_numpy())
-            ids = pc.fill_null(batch["doc_id"], np.iinfo(np.int64).max).to_numpy()
-            starts = np.append(True, names[1:] != names[:-1])[:len(names)]
-            # A window may go on from the batch before.
-            least = ids[np.maximum.accumulate(np.where(starts, np.arange(len(ids)), 0))]
-            if len(ids) and name is not None and names[0] == name:
-                going_on = np.cumsum(starts) == 1
-                least = np.where(going_on, first, least)
-            if len(ids):
-                name, first = names[-1], least[-1]
-            yield batch.filter(pa.array(settled | (ids > least))).select(["doc_id", "row", "place"])
-
-    order = ["later", "window", "hash", F.col("doc_id").asc_nulls_last()]
-    return (docs.mapInArrow(candidates, "window long, hash int, later boolean, doc_id long, row int, place int")
-            .repartition("window").sortWithinPartitions(*order).mapInArrow(compare, "doc_id long, row int, place int"))
+            if not len(batch):
+                continue
+            least, of = batch["least"].to_numpy(), pc.list_parent_indices(batch["windows"]).to_numpy()
+            names = _named(pc.list_flatten(batch["windows"]).to_numpy(), pc.list_flatten(batch["hashes"]).to_numpy())
+            ids = _ids(batch["doc_id"])[of]
+            going_on = least[0] == run
+            before = len(seen) if going_on else 0
+            # Rows come by document, so a window's first one is the least.
+            every, all_ids = np.concatenate([seen[:before], names]), np.concatenate([first[:before], ids])
+            order = np.lexsort((np.arange(len(every)), every["hash"], every["window"]))
+            new = np.append(True, every[order][1:] != every[order][:-1])
+            earliest = np.empty(len(every), np.int64)
+            earliest[order] = all_ids[order][np.maximum.accumulate(np.where(new, np.arange(len(every)), 0))]
+            later = (ids > earliest[before:]) | batch["settled"].to_numpy(zero_copy_only=False)[of]
+            last = np.append(np.full(before, least[0] == least[-1]), least[of] == least[-1])
+            kept = order[new & last[order]]
+            run, seen, first = least[-1], every[kept], all_ids[kept]
+
+            place = np.arange(len(of)) - np.flatnonzero(np.append(True, of[1:] != of[:-1]))[of] + batch["place"].to_numpy()[of]
+            counts = np.bincount(of[later], minlength=len(batch))
+            rows = np.flatnonzero(counts)
+            ends = np.append(0, np.cumsum(counts[rows])).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].take(pa.array(rows)), batch["row"].take(pa.array(rows)),
+                 pa.ListArray.from_arrays(ends, pa.array(place[later].astype(np.int32)))], ["doc_id", "row", "places"])
+
+    return (docs.mapInArrow(candidates, "least long, settled boolean, doc_id long, row int, place int, windows array<long>, hashes array<int>")
+            .repartition("least").sortWithinPartitions("least", F.col("doc_id").asc_nulls_last())
+            .mapInArrow(compare, "doc_id long, row int, places array<int>"))
+
+
+def _ids(doc_ids: pa.Array) -> np.ndarray:
+    """Document ids as numbers; NULL is greater than any other."""
+    return pc.fill_null(doc_ids, np.iinfo(np.int64).max).to_numpy(zero_copy_only=False)
 
 
 def remove_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
@@ -244,7 +287,8 @@ def remove_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
     # Rows that share a doc_id are told apart by their texts.
     keyed = docs.withColumns({"_doc_id": F.col("doc_id").cast("long"), "_row": F.hash("text")})
     later = _later_places(keyed.select(F.col("_doc_id").alias("doc_id"), F.col("_row").alias("row"), "text"), size)
-    places = later.groupBy(F.col("doc_id").alias("_of"), F.col("row").alias("_of_row")).agg(F.collect_set("place").alias("_places"))
+    places = later.groupBy(F.col("doc_id").alias("_of"), F.col("row").alias("_of_row")).agg(
+        F.array_distinct(F.flatten(F.collect_list("places"))).alias("_places"))
 
     @F.pandas_udf("n_words long, n_removed long, kept string")
     def keep(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
