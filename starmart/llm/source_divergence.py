@@ -67,7 +67,7 @@ def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """The counts of a task's texts, merged as far as memory allows."""
     held, fresh = None, []
     for batch in batches:
-        for part in slices(batch):
+        for part in slices(batch, 1 << 23):
             fresh.append(_grouped(count_words(part)))
             if sum(map(len, fresh)) >= _HELD // 2:
                 held, fresh = _grouped(pa.concat_tables([held, *fresh] if held else fresh)), []
@@ -120,7 +120,8 @@ def audit_sources(docs: DataFrame, min_docs: int = 10, top: int = 10) -> DataFra
     session needs a checkpoint directory.
     """
     texts = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counted = (texts.mapInArrow(partial_counts, _COUNTS).groupBy(*_KEYS)
+    # Tasks send each count once, so one shuffle by word serves both groupings.
+    counted = (texts.mapInArrow(partial_counts, _COUNTS).repartition("lang", "word").groupBy(*_KEYS)
                .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
     words = (counted.groupBy("lang", "word")
              .agg(F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("counts"))
