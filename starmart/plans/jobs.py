@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from starmart.operators import graph
 from starmart.operators.checks import orphans
 from starmart.plans import ballots as ballot_plans
-from starmart.plans import arrivals, behaviour, corrections, docimport, docstore, estimates, reports, votes, voting
+from starmart.plans import arrivals, behaviour, corrections, docimport, docstore, estimates, names, reports, votes, voting
 from starmart.plans.build import build_star as run_star_build
 from starmart.plans.build import ensure_star, published_build, star_snapshot
 from starmart.plans.strict import strict_fact_load
@@ -377,6 +377,11 @@ def clean_votes(spark: SparkSession, input_dir: str) -> DataFrame:
     return spark.read.schema(schemas.CLEAN_VOTE).parquet(location)
 
 
+def suggest_act_names(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Registered acts that unknown names on ballots may mean."""
+    return names.suggest_act_names(read_raw(spark, input_dir, "ballots"), read_raw(spark, input_dir, "performers"))
+
+
 def act_audience_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many voters each two acts share.  The voters of each act are stored
     first, as they are read several times."""
