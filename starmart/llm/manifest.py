@@ -7,6 +7,8 @@ source.  The sources' digests, by name, give the root in the same way.
 Each level is stored as rows that name their parent.  A recursive query then
 takes every leaf of the copy up to the root, and appends the digests beside its
 path as proof.  The leaves of a run share their path, so they climb in one row.
+Rows on their way hold digests in binary form and nothing else of the leaves,
+because Spark stores them after each step.
 """
 
 from __future__ import annotations
@@ -25,13 +27,13 @@ FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 # ``slot`` is where a row's digest lies among its parent's ``children``.
 _CLIMB = """
 WITH RECURSIVE climb AS (
-  SELECT parent, slot, digest, IF(above = 1, digest, NULL) AS subroot, leaves, folded, '' AS beside
+  SELECT node AS run, parent, slot, digest, IF(above = 1, digest, NULL) AS subroot, folded, X'' AS beside
   FROM {runs}
   UNION ALL
-  SELECT parent, slot, digest, coalesce(subroot, IF(above = 1, digest, NULL)), leaves,
-         transform(folded, leaf -> IF(nodes = 1, leaf, sha2(concat(before, leaf, after), 256))),
-         concat(beside, before, after)
-  FROM (SELECT up.parent, up.slot, up.digest, up.above, up.nodes, subroot, leaves, folded, beside,
+  SELECT run, parent, slot, digest, coalesce(subroot, IF(above = 1, digest, NULL)),
+         transform(folded, leaf -> IF(nodes = 1, leaf, unhex(sha2(concat(before, lower(hex(leaf)), after), 256)))),
+         concat(beside, unhex(concat(before, after)))
+  FROM (SELECT run, up.parent, up.slot, up.digest, up.above, up.nodes, subroot, folded, beside,
                array_join(slice(up.children, 1, climb.slot), '') AS before,
                array_join(slice(up.children, climb.slot + 2, size(up.children)), '') AS after
         FROM climb JOIN {nodes} up ON up.node = climb.parent)
@@ -126,13 +128,16 @@ def climb(spark: SparkSession, runs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Take the received digests of all leaf ``runs`` up through ``nodes``."""
     def fold(leaf: Column, i: Column) -> Column:
         changed = F.transform("children", lambda child, j: F.when(j == i, leaf["received"]).otherwise(child))
-        return F.when(F.col("nodes") == 1, leaf["received"]).otherwise(F.sha2(F.array_join(changed, ""), 256))
+        return F.unhex(F.when(F.col("nodes") == 1, leaf["received"]).otherwise(F.sha2(F.array_join(changed, ""), 256)))
 
     paths = spark.sql(_CLIMB, runs=runs.withColumn("folded", F.transform("leaves", fold)), nodes=nodes)
-    proofs = F.transform("leaves", lambda leaf, i: F.struct(
-        leaf["doc_id"].alias("doc_id"), leaf["digest"].alias("leaf"),
-        F.sha2(F.concat(_beside(F.col("leaves.digest"), i), "beside"), 256).alias("proof_sha256"),
-        F.get("folded", i).alias("folded_root")))
-    found = paths.where("parent IS NULL").select(F.col("digest").alias("root"), "subroot", F.inline(proofs))
+    arrived = paths.where("parent IS NULL").select(
+        "run", F.col("digest").alias("root"), "subroot", "folded", F.lower(F.hex("beside")).alias("beside"))
+    members = runs.select(F.col("node").alias("run"), "children", F.col("leaves.doc_id").alias("doc_ids"))
+    proofs = F.transform("children", lambda leaf, i: F.struct(
+        F.get("doc_ids", i).alias("doc_id"), leaf.alias("leaf"),
+        F.sha2(F.concat(_beside(F.col("children"), i), "beside"), 256).alias("proof_sha256"),
+        F.lower(F.hex(F.get("folded", i))).alias("folded_root")))
+    found = arrived.join(members, "run").select("root", "subroot", F.inline(proofs))
     return found.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root",
                         (F.col("folded_root") == F.col("root")).alias("verified"))
