@@ -88,9 +88,10 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def fit(examples: list[tuple], epochs: int = 12, rate: float = 0.5, seed: int = 42) -> Classifier:
-    """Train on (label, buckets, shares) triples."""
+    """Train on (label, buckets, shares) triples; without any, the model has no
+    labels."""
     if not examples:
-        raise ValueError("There is no labelled text to learn from")
+        return Classifier([], np.zeros((1 << BUCKET_BITS, 0), np.float32), np.zeros(0, np.float32))
     random = np.random.default_rng(seed)
     labels = sorted({label for label, _, _ in examples})
     vectors = random.normal(0, 0.1, (1 << BUCKET_BITS, WIDTH)).astype(np.float32)
@@ -121,7 +122,7 @@ def learn(docs: DataFrame, labels: DataFrame, label: str, examples: int = EXAMPL
     known = labels.where(F.col(label).isNotNull()).select(F.col("doc_id").alias("_of"), F.col(label).alias("_label"))
     counts = {row["_label"]: row["count"] for row in known.groupBy("_label").count().collect()}
     if not counts:
-        raise ValueError(f"No row has a {label}")
+        return fit([])
     share = F.create_map(*[F.lit(x) for value, n in counts.items() for x in (value, min(1.0, examples / n))])
     chosen = known.where(uniform("_of") < share[F.col("_label")])
 
@@ -140,7 +141,10 @@ def learn(docs: DataFrame, labels: DataFrame, label: str, examples: int = EXAMPL
 
 def probability(text: str | Column, model: Classifier, label) -> Column:
     """The probability that a text has ``label``.  NULL and empty texts get
-    what the model gives for no features at all."""
+    what the model gives for no features at all.  A label that no example had
+    gets 0, or 0.5 where there were no examples."""
+    if label not in model.labels:
+        return F.lit(0.0 if model.labels else 0.5)
     place = model.labels.index(label)
     return F.pandas_udf(lambda texts: pd.Series([float(model.probabilities(t)[place]) for t in texts], dtype="float64"),
                         "double")(text)

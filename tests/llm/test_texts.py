@@ -84,8 +84,9 @@ def test_classifier_on_held_out_texts(spark):
     assert len(found) == 402 and all(0 <= row.p <= 1 for row in found)
     held = [row for row in found if row.doc_id % 4 in (2, 3) and row.doc_id < 400]
     assert sum((row.p > 0.5) == (row.label == 1) for row in held) > 0.95 * len(held)
-    with pytest.raises(ValueError):
-        quality.learn(table, table.where("false"), "label")
+    for labelled, expected in (("false", 0.5), ("label = 0", 0.0)):
+        model = quality.learn(table, table.where(labelled).select("doc_id", "label"), "label")
+        assert {row[0] for row in table.select(quality.probability("text", model, 1)).collect()} == {expected}
 
 
 @pytest.mark.parametrize("ids", [[], [7], [0, 2**32 - 1] * 700, list(range(3000)), [5] * 1024 + [2**31]])
