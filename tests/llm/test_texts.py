@@ -158,6 +158,44 @@ def test_language_model_counts_and_normalises(docs, empty, rows):
     assert all(r.score < 0 for r in language_model.score_texts(docs, F.lit(False)).collect())
 
 
+def test_language_model_predicts_words_from_the_words_before(spark):
+    """Made-up texts in which each word has two possible successors."""
+    random.seed(8)
+    names = ["".join(random.choices("aeioulnrst", k=random.randint(2, 8))) for _ in range(300)]
+    follow = {name: random.sample(names, 2) for name in names}
+
+    def text(words: int) -> str:
+        out = [random.choice(names)]
+        while len(out) < words:
+            out.append(random.choice(follow[out[-1]]))
+        return " ".join(out)
+
+    texts = [text(400) for _ in range(300)]
+    shuffled = [" ".join(random.sample(t.split(), 400)) for t in texts[:30]]
+    docs = spark.createDataFrame([*enumerate(texts), *((1000 + i, t) for i, t in enumerate(shuffled))], "doc_id long, text string")
+    found = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id").between(30, 999)).collect()}
+    for i in range(30):
+        # Word counts cannot tell the two apart.
+        assert found[i].base_score == pytest.approx(found[1000 + i].base_score)
+        assert found[i].score > 0.8 * found[i].base_score > found[i].base_score
+        assert found[i].score > found[1000 + i].score + 50
+
+
+def test_spelled_bits_are_a_distribution():
+    """The chances of all bytes that can follow a context add up to one."""
+    code = language_model.ByteCode.of(np.arange(256) ** 2)
+    table = np.random.default_rng(1).integers(0, 255, 1 << 18).astype(np.uint8)
+    model = language_model.Mixer.new(code, table)
+    total = 0.0
+    for byte in range(256):
+        data = np.array([104, 105, 32, byte], np.uint8)
+        at, node, value = model.bits_of(data)
+        mixed, _ = model.mix([table[seen[at] + node] for seen in language_model.contexts(data, np.array([0]), len(table))])
+        costs = model.costs[(value * 255 + node) * language_model._CELLS + language_model._cells(mixed)]
+        total += 10 ** costs[at == 3].sum()
+    assert total == pytest.approx(1)
+
+
 def test_packing_covers_all_ids_without_gaps(docs, empty, rows):
     path = tokenizer_path("word_bpe_49k.json")
     pieces, windows = packing.pack(docs, path, end_id=1, window=256).collect(), defaultdict(list)
