@@ -2,12 +2,12 @@
 
 The patterns mark passwords and tokens that are assigned to a name, access
 keys and long hexadecimal runs.  The strings they find are labelled examples:
-for each kind, a prefix tree of the examples is folded into a probabilistic
+for each kind, a prefix tree of all examples is folded into a probabilistic
 automaton by merging states whose outgoing frequencies agree statistically.
 Every other candidate string is then scored by how much likelier an automaton
 makes it than a model of the corpus's ordinary strings does.  From a margin on,
-which is set on secrets and ordinary strings that neither model has seen, it is
-a secret of kind ``format``.
+which is set on all secrets and ordinary strings that neither model has seen, it
+is a secret of kind ``format``.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("assign", "access", "hex", "format")
@@ -35,9 +35,12 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{6,}")
 
-EXAMPLES = 400
-# Ordinary strings, at most, on which the margin is set.
-ORDINARY = 20_000
+# A prefix has a state of its own in the tree if one in so many secrets begins with it.
+BRANCHES = 400
+# Kinds with fewer secrets need them all, and are judged by them too.
+FEW = 25
+# Scores are counted in steps of one part in so many of a bit.
+STEPS = 100
 # A false find among this many ordinary strings weighs as much as missing all secrets.
 RARE = 100
 _AT_ONCE = 1 << 18
@@ -57,24 +60,19 @@ def pattern_spans(text: str) -> list[tuple[int, int, int, str]]:
 
 
 class Automaton:
-    """A probabilistic automaton inferred from example strings."""
-
-    def __init__(self, examples: list[str], alpha: float = 0.05):
-        # Per state: how often each symbol (END included) left it, and where to.
-        self.counts: list[dict[str, int]] = [{}]
-        self.next: list[dict[str, int]] = [{}]
-        for example in examples:
-            state = 0
-            for symbol in [*example, END]:
-                self.counts[state][symbol] = self.counts[state].get(symbol, 0) + 1
-                if symbol != END:
-                    if symbol not in self.next[state]:
-                        self.next[state][symbol] = len(self.next)
-                        self.counts.append({})
-                        self.next.append({})
-                    state = self.next[state][symbol]
+    """A probabilistic automaton inferred from a prefix tree of strings."""
+
+    def __init__(self, tree: dict[str, dict[str, int]], alpha: float = 0.05):
+        """``tree`` tells how often each symbol (END included) follows a prefix.
+        Where it ends before the strings do, they go on in merged states."""
+        states = {prefix: state for state, prefix in enumerate(sorted(tree))}
+        # Per state: how often each symbol left it, and where to.
+        self.counts = [dict(sorted(tree[prefix].items())) for prefix in states]
+        self.next = [{s: states[prefix + s] for s in counts if s != END and prefix + s in states}
+                     for prefix, counts in zip(states, self.counts)]
         self._bound = math.sqrt(0.5 * math.log(2 / alpha))
         self._merge_states()
+        self.weigh(self.counts)
 
     def _alike(self, a: int, b: int) -> bool:
         """Whether all frequencies at and below two states agree within the
@@ -122,6 +120,17 @@ class Automaton:
         order = {state: i for i, state in enumerate(kept)}
         self.counts = [self.counts[k] for k in kept]
         self.next = [{s: order[t] for s, t in self.next[k].items()} for k in kept]
+
+    def steps(self, text: str) -> Iterator[tuple[int, str]]:
+        """Each symbol of ``text``, and its end, with the state that it leaves."""
+        state = 0
+        for symbol in [*text, END]:
+            yield state, symbol
+            state = self.next[state].get(symbol, 0)
+
+    def weigh(self, counts: list[dict[str, int]]) -> None:
+        """Take the likelihood of each symbol in each state from ``counts``."""
+        self.counts = counts
         # A little mass is kept for symbols never seen in a state.
         self.costs = []
         for counts in self.counts:
@@ -181,27 +190,16 @@ def triples_of(word: str) -> list[str]:
 class Formats:
     """Tells secrets from ordinary strings by learned automata."""
 
-    def __init__(self, automata: list[Automaton], background: Background, secrets: list[str], ordinary: dict[str, int]):
-        self.automata, self.background, self.known = automata, background, {}
-        self.margin = self._best_margin([self.score(s) for s in secrets], [(self.score(w), n) for w, n in ordinary.items() if not w.isdigit()])
-
-    @staticmethod
-    def _best_margin(secrets: list[float], ordinary: list[tuple[float, int]]) -> float:
-        """Where the share of missed secrets and ``RARE`` times that of wrongly
-        found strings are least together, halfway to the next lower score."""
-        total, best, margin = max(1, sum(n for _, n in ordinary)), math.inf, 0.0
-        scores = sorted([(score, 1 / len(secrets), 0.0) for score in secrets] + [(score, 0.0, RARE * n / total) for score, n in ordinary])
-        loss, below = sum(wrong for _, _, wrong in scores), None
-        for score, missed, wrong in scores:
-            if loss < best:
-                best, margin = loss, score if below is None else (score + below) / 2
-            loss, below = loss + missed - wrong, score
-        return max(0.0, margin)
+    def __init__(self, automata: list[Automaton], background: Background, margin: float = 0.0):
+        self.automata, self.background, self.margin, self.known = automata, background, margin, {}
 
     def score(self, word: str) -> float:
         """By how many bits a symbol an automaton explains ``word`` better."""
         return (self.background.bits(word) - min((a.bits(word) for a in self.automata), default=math.inf)) / len(word)
 
+    def step(self, word: str) -> int:
+        return math.floor(self.score(word) * STEPS)
+
     def match(self, word: str) -> bool:
         """Whether ``word`` is a secret; plain numbers are none."""
         if word.isdigit():
@@ -214,24 +212,43 @@ class Formats:
         return found
 
 
-def ordinary_strings(docs: DataFrame, held_out: bool) -> DataFrame:
-    """Strings outside all pattern matches with their number: item, n.  Those of
-    a tenth of the texts are held out and given whole, the others as triples of
-    symbols."""
+def best_margin(secrets: dict[int, int], ordinary: dict[int, int]) -> float:
+    """Where the share of missed secrets and ``RARE`` times that of wrongly found
+    strings are least together, halfway to the next lower score.  Both are given
+    as numbers of strings by step of their score."""
+    labelled, others = max(1, sum(secrets.values())), max(1, sum(ordinary.values()))
+    loss, best, margin, below = RARE * sum(ordinary.values()) / others, math.inf, 0.0, None
+    for step in sorted(secrets.keys() | ordinary.keys()):
+        if loss < best:
+            best, margin = loss, step if below is None else (step + below + 1) / 2
+        loss += secrets.get(step, 0) / labelled - RARE * ordinary.get(step, 0) / others
+        below = step
+    return max(0.0, margin / STEPS)
+
+
+def ordinary_strings(docs: DataFrame, formats: Formats | None = None) -> DataFrame:
+    """What strings outside all pattern matches consist of: item, n.  Items are
+    triples of symbols; with ``formats``, the steps of the strings' scores.  A
+    tenth of the texts is held out for the latter, the others give the former."""
+    def items_of(word: str) -> list[str]:
+        if formats is None:
+            return triples_of(word)
+        return [] if word.isdigit() else [str(formats.step(word))]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: Counter = Counter()
 
         def counted() -> pa.RecordBatch:
             items: Counter = Counter()
             for word, n in words.items():
-                for item in [word] if held_out else triples_of(word):
+                for item in items_of(word):
                     items[item] += n
             return pa.RecordBatch.from_arrays([pa.array(list(items), pa.string()), pa.array(items.values(), pa.int64())], ["item", "n"])
 
         for batch in batches:
             for text in batch["text"].to_pylist():
                 text, at, parts = text or "", 0, []
-                if (zlib.crc32(text.encode()) % 10 == 0) != held_out:
+                if (zlib.crc32(text.encode()) % 10 == 0) != (formats is not None):
                     continue
                 for start, _, end, _ in pattern_spans(text):
                     parts.append(text[at:start])
@@ -245,34 +262,72 @@ def ordinary_strings(docs: DataFrame, held_out: bool) -> DataFrame:
     return docs.select("text").mapInArrow(count, "item string, n long").groupBy("item").agg(F.sum("n").alias("n"))
 
 
-def learn_formats(docs: DataFrame, examples: int = EXAMPLES) -> Formats:
-    """One automaton for each pattern kind, from at most ``examples`` distinct
-    secrets of it (those with the least hashes) over all of ``docs``.
-
-    A fifth of them is held out to set the margin.  At most three times
-    ``examples`` secrets, ``ORDINARY`` strings and the counts of symbol triples
-    reach the driver.  Kinds without examples have no automaton.
+def learn_automata(secrets: DataFrame, sizes: dict[int, int]) -> dict[int, Automaton]:
+    """One automaton for each kind of ``secrets`` (kind, secret), of which there
+    are ``sizes``.  Prefixes are counted over all secrets; those that one in
+    ``BRANCHES`` secrets has reach the driver.  Once states are merged, all
+    secrets run through them and give the symbols their likelihood."""
+    place = F.explode(F.sequence(F.lit(0), F.length("secret"))).alias("at")
+    branches = (secrets.select("kind", "secret", place)
+                .groupBy("kind", F.substr("secret", F.lit(1), F.col("at")).alias("prefix"),
+                         F.substr("secret", F.col("at") + 1, F.lit(1)).alias("symbol"))
+                .agg(F.count(F.lit(1)).alias("n")).groupBy("kind", "prefix")
+                .agg(F.sum("n").alias("n"), F.collect_list(F.struct("symbol", "n")).alias("symbols")))
+    size = F.create_map(*[F.lit(value) for pair in sizes.items() for value in pair])[F.col("kind")]
+    trees: dict[int, dict[str, dict[str, int]]] = {kind: {} for kind in sizes}
+    for row in branches.where(F.col("n") * BRANCHES >= size).collect():
+        trees[row.kind][row.prefix] = {s.symbol: s.n for s in row.symbols}
+    automata = {kind: Automaton(tree) for kind, tree in sorted(trees.items())}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        left: Counter = Counter()
+        for batch in batches:
+            for kind, secret in zip(batch["kind"].to_pylist(), batch["secret"].to_pylist()):
+                left.update((kind, *step) for step in automata[kind].steps(secret))
+        rows = [{"kind": kind, "state": state, "symbol": symbol, "n": n} for (kind, state, symbol), n in left.items()]
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
+
+    counts: dict[int, list[dict[str, int]]] = {kind: [{} for _ in a.counts] for kind, a in automata.items()}
+    left = secrets.mapInArrow(run, "kind long, state long, symbol string, n long")
+    for kind, state, symbol, n in left.groupBy("kind", "state", "symbol").agg(F.sum("n")).collect():
+        counts[kind][state][symbol] = n
+    for kind, automaton in automata.items():
+        automaton.weigh(counts[kind])
+    return automata
+
+
+def learn_formats(docs: DataFrame) -> Formats:
+    """One automaton for each pattern kind, from all distinct secrets of it in
+    ``docs`` (of long ones, the first 256 symbols).
+
+    A fifth of them is held out, and all of these set the margin, against all
+    ordinary strings of the texts held out for that.  Only counts reach the driver:
+    of frequent prefixes, of symbols by state, of symbol triples and of scores.
+    Kinds without secrets have no automaton.
     """
     @F.pandas_udf("array<struct<kind int, secret string>>")
     def labelled(texts: pd.Series) -> pd.Series:
         return pd.Series([[{"kind": k, "secret": s[:256]} for _, k, _, s in pattern_spans(t or "")]
                           for t in texts], dtype=object)
 
-    found = docs.select(F.explode(labelled("text")).alias("f")).select("f.*").distinct()
-    # Spark drops all but the first rows of each kind before it shuffles.
-    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("secret"), "secret"))
-    chosen: dict[int, list[str]] = {0: [], 1: [], 2: []}
-    for row in found.withColumn("place", place).where(F.col("place") <= examples).collect():
-        chosen[row.kind].append(row.secret)
-    kinds = [strings for strings in chosen.values() if strings]
-    if not kinds:
-        return Formats([], Background({}), [], {})
-    ordinary = ordinary_strings(docs, held_out=True).orderBy(F.xxhash64("item"), "item").limit(ORDINARY).collect()
-    # Kinds with few examples need them all, and are judged by them too.
-    return Formats([Automaton(sorted(strings[len(strings) // 5:])) for strings in kinds],
-                   Background({row["item"]: row["n"] for row in ordinary_strings(docs, held_out=False).collect()}),
-                   [s for strings in kinds for s in strings[:len(strings) // 5] or strings],
-                   {row["item"]: row["n"] for row in ordinary})
+    found = docs.select(F.explode(labelled("text")).alias("f")).select("f.*").distinct().persist()
+    try:
+        held_out = F.xxhash64("secret") % 5 == 0
+        sizes = {row.kind: (row.n, row.trained) for row in found.groupBy("kind").agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(~held_out).alias("trained")).collect()}
+        if not sizes:
+            return Formats([], Background({}))
+        few = F.col("kind").isin([kind for kind, (n, _) in sizes.items() if n < FEW])
+        automata = learn_automata(found.where(few | ~held_out), {kind: n if n < FEW else trained for kind, (n, trained) in sizes.items()})
+        formats = Formats(list(automata.values()), Background({row["item"]: row["n"] for row in ordinary_strings(docs).collect()}))
+        step = F.pandas_udf(lambda secrets: secrets.map(formats.step), "long")
+        secrets = found.where(few | held_out).groupBy(step("secret").alias("step")).agg(F.count(F.lit(1)).alias("n")).collect()
+        formats.margin = best_margin({row["step"]: row["n"] for row in secrets},
+                                     {int(row["item"]): row["n"] for row in ordinary_strings(docs, formats).collect()})
+        return formats
+    finally:
+        found.unpersist()
 
 
 def format_spans(text: str, taken: list[tuple], formats: Formats) -> list[tuple[int, int, int, str]]:

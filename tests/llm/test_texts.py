@@ -286,6 +286,18 @@ def test_bare_random_keys_are_found(spark):
     assert all(found[i].count("[secret]") == 1 and len(found[i].split()) >= 101 for i in found)
 
 
+def test_formats_count_every_labelled_secret(spark):
+    # Invented credentials of two formats, the second one rare.
+    random.seed(6)
+    made = ["".join(random.choices("ABCDEFGHJKLMNPQRSTUVWXYZ", k=30)) if i % 50 else "zq-" + "".join(random.choices("0123456789", k=20))
+            for i in range(3000)]
+    table = spark.createDataFrame([(f"plain words {i} before it, token = {key} and after",) for i, key in enumerate(made)], "text string")
+    automaton, = credentials.learn_formats(table).automata
+    # Each string ends once; about a fifth is held out.
+    assert 2300 < sum(counts.get(credentials.END, 0) for counts in automaton.counts) < 2500
+    assert automaton.bits("zq-" + "4071" * 5) < automaton.bits("qz-" + "4071" * 5) - 5
+
+
 def test_covering_masks_find_every_near_pair():
     masks = simhash.covering_masks(3)
     random.seed(1)
