@@ -40,6 +40,15 @@ def test_merge_in_any_order_equals_latest_versions(spark, feed, expected_current
     assert sorted(spark_rows(table.current()), key=str) == expected_current
 
 
+def test_a_merge_stores_no_more_than_its_batch(spark, feed, tmp_path):
+    table = current_ballots_table(spark, str(tmp_path / "current"))
+    one = feed.orderBy("ballot_id").limit(1)
+    table.merge("all", feed)
+    table.merge("one", one)
+    assert spark.read.parquet(str(tmp_path / "current" / "v=00000002")).count() == 1
+    assert table.current().count() == feed.select("ballot_id").distinct().count()
+
+
 def arrival_files(feed, folder, parts=4):
     """Split the feed into ``parts`` files in arrival order, each file named
     so that it sorts after the previous one."""
