@@ -35,6 +35,19 @@ def rows(df, *cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
+def test_repeated_keys_need_no_shuffle_of_their_own(spark, capsys):
+    raw, threshold = fixture.raw_tables(spark), "spark.sql.autoBroadcastJoinThreshold"
+    lookups = voting.dim_participant(raw), voting.dim_time(raw), voting.stage_viewer(raw)
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        voting.classify_resolved(voting.resolve_ballots(raw.ballots, *lookups)).explain()
+    finally:
+        spark.conf.set(threshold, before)
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("participant_sk" in line for line in shuffles)
+
+
 def test_row_counts_and_total(golden):
     star, _ = golden
     assert star.dimensions["participant"].df.count() == 3
