@@ -40,8 +40,6 @@ SLOTS_PER_WORD = 128
 MOST_SLOTS = 1 << 25
 # Contexts do not reach across stretches of a text.  A stretch's arrays fit a cache.
 STRETCH = 1 << 13
-# After its first stretches a task learns weights and map from one in so many.
-LEARN_FROM = 64
 RATE = 0.03
 # At most this many words, the most frequent ones, are sent to every task.
 FREQUENT = 100_000
@@ -212,7 +210,7 @@ class Mixer:
             part = slice(start, start + at_once)
             found = [e[part] for e in evidence]
             mixed, gate = self.mix(found)
-            np.add.at(self.outcomes, (value[part], node[part], _cells(mixed)), 1)
+            np.add.at(self.outcomes.reshape(-1), (value[part] * 255 + node[part]) * _CELLS + _cells(mixed), 1.0)
             error = value[part] - 1 / (1 + np.exp(-mixed))
             # Gates take the mean over their bits; rare ones move less.
             share = RATE / (np.bincount(gate, minlength=_LEVELS * _LEVELS) + 16)
@@ -261,6 +259,16 @@ def count_bytes(vocabulary: DataFrame) -> np.ndarray:
     return counts
 
 
+def _packed(part: np.ndarray) -> bytes:
+    """Counts of a slice, in few bytes: most are small, so their high bytes are alike."""
+    return pa.compress(part.view(np.uint8).reshape(-1, 2).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(packed: pa.Buffer) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 4 * _SLICE, codec="zstd"), np.uint8).reshape(2, -1)
+    return planes[0] + planes[1].astype(np.uint16) * np.uint16(256)
+
+
 def train(texts: DataFrame, byte_counts: np.ndarray, distinct: int) -> Mixer:
     """Learn from all ``texts`` (text), which have ``distinct`` words and the bytes
     that ``byte_counts`` tells.
@@ -276,34 +284,32 @@ def train(texts: DataFrame, byte_counts: np.ndarray, distinct: int) -> Mixer:
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Zeros and ones of a slot lie side by side.
         counts = np.zeros(2 * slots, np.uint32)
-        model, number, learned = Mixer.new(code, counts), 0, 0
+        model, learned = Mixer.new(code, counts), 0
         for batch in batches:
             for data, starts, _ in stretches(batch["text"]):
                 byte, node, value = model.bits_of(data)
                 seen, outcome = [2 * first for first in contexts(data, starts, slots)], 2 * node + value
-                if number < LEARN_FROM or number % LEARN_FROM == 0:
-                    pairs = [counts.reshape(-1, 2)[(first[byte] >> 1) + node].astype(np.float32) for first in seen]
-                    model.learn(node, value, [_evidence(pair[:, 0], pair[:, 1]) for pair in pairs])
-                    learned += 1
+                pairs = [counts.reshape(-1, 2).take((first[byte] >> 1) + node, axis=0).astype(np.float32) for first in seen]
+                model.learn(node, value, [_evidence(pair[:, 0], pair[:, 1]) for pair in pairs])
                 for first in seen:
                     np.add.at(counts, first.take(byte) + outcome, one)
-                number += 1
-        if number:
+                learned += 1
+        if learned:
             # Weights count by how much they have learned from.
             known = np.concatenate([[learned], learned * model.weights.ravel(), model.outcomes.ravel()])
             yield pa.RecordBatch.from_arrays([pa.array([-1], pa.int32()), pa.array([known.tobytes()])], ["slice", "counts"])
             for at, part in enumerate(counts.reshape(-1, _SLICE, 2)):
                 # Large counts are scaled down in pairs, which keeps their ratio.
                 scale = np.maximum(part.max(axis=1, keepdims=True) / np.float32(65535), 1)
-                packed = np.ceil(part / scale).astype(np.uint16).tobytes()
+                packed = _packed(np.ceil(part / scale).astype(np.uint16))
                 yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([packed])], ["slice", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for at, part in zip(batch["slice"].to_pylist(), batch["counts"]):
-                kind = np.float64 if at < 0 else np.uint16
-                totals[at] = totals.get(at, np.float32(0)) + np.frombuffer(part.as_buffer(), kind)
+                found = np.frombuffer(part.as_buffer()) if at < 0 else _unpacked(part.as_buffer())
+                totals[at] = totals.get(at, np.float32(0)) + found
         for at, total in totals.items():
             made = total if at < 0 else _evidence(total[::2].astype(np.float32), total[1::2].astype(np.float32))
             yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([made.tobytes()])], ["slice", "counts"])

@@ -181,6 +181,13 @@ def test_language_model_predicts_words_from_the_words_before(spark):
         assert found[i].score > found[1000 + i].score + 50
 
 
+def test_weights_learn_from_every_training_bit(spark):
+    text = prose(7, 200_000)
+    spelled = np.bincount(np.frombuffer(b" ".join([*text.encode().lower().split(), b"", b""]), np.uint8), minlength=256)
+    model = language_model.train(spark.createDataFrame([(text,)], "text string").coalesce(1), spelled, 40)
+    assert model.outcomes.sum() == (spelled * model.code.lengths).sum()
+
+
 def test_spelled_bits_are_a_distribution():
     """The chances of all bytes that can follow a context add up to one."""
     code = language_model.ByteCode.of(np.arange(256) ** 2)
