@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import corpus_pipeline
 import numpy as np
+from starmart.llm import credentials
 from starmart.llm.line_rules import assess
 from starmart.llm.tokens import encoder, tokenizer_path
 
@@ -41,3 +42,14 @@ def test_sequences_hold_the_cleaned_texts(spark, tmp_path):
         ids = [*encode(expected[doc_id]).tolist(), 1]
         assert sorted(parts) == sorted((at, ids[at:at + 2048]) for at in range(0, len(ids), 2048) for _ in range(copies))
     assert len(found) > len(expected) / 3
+
+
+def test_masks_are_learned_from_all_secrets(spark, monkeypatch):
+    # Invented credentials.
+    random.seed(32)
+    texts = [f"line {i}, token = {random.getrandbits(120):030X} and more" for i in range(1500)]
+    docs, learned, learn = spark.createDataFrame([(text,) for text in texts], "text string"), [], credentials.learn_formats
+    monkeypatch.setattr(credentials, "learn_formats", lambda docs: learned.append(learn(docs)) or learned[0])
+    assert corpus_pipeline.mask(spark, docs, "").where("text like '%[secret]%'").count() == 1500
+    automaton, = learned[0].automata
+    assert sum(counts.get(credentials.END, 0) for counts in automaton.counts) > 1100
