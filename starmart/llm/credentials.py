@@ -6,8 +6,10 @@ for each kind, a prefix tree of all examples is folded into a probabilistic
 automaton by merging states whose outgoing frequencies agree statistically.
 Every other candidate string is then scored by how much likelier an automaton
 makes it than a model of the corpus's ordinary strings does.  From a margin on,
-which is set on all secrets and ordinary strings that neither model has seen, it
-is a secret of kind ``format``.
+it is a secret of kind ``format``.
+
+All secrets and all texts teach the models, and all of them set the margin: for
+that, each is scored by models learned from the other folds only.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +42,10 @@ _CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{6,}")
 BRANCHES = 400
 # Kinds with fewer secrets need them all, and are judged by them too.
 FEW = 25
+# The margin is set in so many folds.
+FOLDS = 3
+# Longer beginnings of secrets have no states of their own.
+DEEPEST = 256
 # Scores are counted in steps of one part in so many of a bit.
 STEPS = 100
 # A false find among this many ordinary strings weighs as much as missing all secrets.
@@ -226,108 +233,139 @@ def best_margin(secrets: dict[int, int], ordinary: dict[int, int]) -> float:
     return max(0.0, margin / STEPS)
 
 
-def ordinary_strings(docs: DataFrame, formats: Formats | None = None) -> DataFrame:
-    """What strings outside all pattern matches consist of: item, n.  Items are
-    triples of symbols; with ``formats``, the steps of the strings' scores.  A
-    tenth of the texts is held out for the latter, the others give the former."""
-    def items_of(word: str) -> list[str]:
-        if formats is None:
-            return triples_of(word)
-        return [] if word.isdigit() else [str(formats.step(word))]
-
+def ordinary_strings(docs: DataFrame) -> DataFrame:
+    """All strings outside pattern matches, and how often the texts of each fold
+    have them: fold, word, n.  Equal texts are in one fold."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words: Counter = Counter()
+        held: list[Counter] = [Counter() for _ in range(FOLDS)]
 
-        def counted() -> pa.RecordBatch:
-            items: Counter = Counter()
-            for word, n in words.items():
-                for item in items_of(word):
-                    items[item] += n
-            return pa.RecordBatch.from_arrays([pa.array(list(items), pa.string()), pa.array(items.values(), pa.int64())], ["item", "n"])
+        def counted() -> Iterator[pa.RecordBatch]:
+            for fold, words in enumerate(held):
+                yield pa.RecordBatch.from_arrays([pa.array([fold] * len(words), pa.int32()), pa.array(list(words), pa.string()),
+                                                  pa.array(words.values(), pa.int64())], ["fold", "word", "n"])
+                words.clear()
 
         for batch in batches:
             for text in batch["text"].to_pylist():
                 text, at, parts = text or "", 0, []
-                if (zlib.crc32(text.encode()) % 10 == 0) != (formats is not None):
-                    continue
                 for start, _, end, _ in pattern_spans(text):
                     parts.append(text[at:start])
                     at = max(at, end)
-                words.update(_CANDIDATE.findall(" ".join([*parts, text[at:]])))
-                if len(words) > _AT_ONCE:
-                    yield counted()
-                    words.clear()
-        yield counted()
+                held[zlib.crc32(text.encode()) % FOLDS].update(_CANDIDATE.findall(" ".join([*parts, text[at:]])))
+                if sum(map(len, held)) > _AT_ONCE:
+                    yield from counted()
+        yield from counted()
+
+    return docs.select("text").mapInArrow(count, "fold int, word string, n long").groupBy("fold", "word").agg(F.sum("n").alias("n"))
+
+
+def count_triples(strings: DataFrame) -> list[Counter]:
+    """For each fold, how often its ``strings`` (fold, word, n) have each triple
+    of symbols."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items: Counter = Counter()
+        for batch in batches:
+            for fold, word, n in zip(*(batch[c].to_pylist() for c in ("fold", "word", "n"))):
+                for triple in triples_of(word):
+                    items[fold, triple] += n
+        yield pa.RecordBatch.from_arrays([pa.array([fold for fold, _ in items], pa.int32()), pa.array([t for _, t in items], pa.string()),
+                                          pa.array(items.values(), pa.int64())], ["fold", "triple", "n"])
+
+    counts: list[Counter] = [Counter() for _ in range(FOLDS)]
+    found = strings.select("fold", "word", "n").mapInArrow(count, "fold int, triple string, n long")
+    for fold, triple, n in found.groupBy("fold", "triple").agg(F.sum("n")).collect():
+        counts[fold][triple] = n
+    return counts
+
+
+def count_scores(strings: DataFrame, models: list[Formats]) -> dict[int, int]:
+    """How many of ``strings`` (fold, word, n) have each score, in steps, by the
+    model of their fold."""
+    @F.pandas_udf("long")
+    def step(folds: pd.Series, words: pd.Series) -> pd.Series:
+        return pd.Series([models[fold].step(word) for fold, word in zip(folds, words)], dtype="int64")
 
-    return docs.select("text").mapInArrow(count, "item string, n long").groupBy("item").agg(F.sum("n").alias("n"))
+    scored = strings.select(step("fold", "word").alias("step"), "n")
+    return {row["step"]: row["n"] for row in scored.groupBy("step").agg(F.sum("n").alias("n")).collect()}
 
 
 def learn_automata(secrets: DataFrame, sizes: dict[int, int]) -> dict[int, Automaton]:
-    """One automaton for each kind of ``secrets`` (kind, secret), of which there
+    """One automaton for each group of ``secrets`` (group, secret), of which there
     are ``sizes``.  Prefixes are counted over all secrets; those that one in
     ``BRANCHES`` secrets has reach the driver.  Once states are merged, all
     secrets run through them and give the symbols their likelihood."""
-    place = F.explode(F.sequence(F.lit(0), F.length("secret"))).alias("at")
-    branches = (secrets.select("kind", "secret", place)
-                .groupBy("kind", F.substr("secret", F.lit(1), F.col("at")).alias("prefix"),
+    place = F.explode(F.sequence(F.lit(0), F.least(F.length("secret"), F.lit(DEEPEST)))).alias("at")
+    branches = (secrets.select("group", "secret", place)
+                .groupBy("group", F.substr("secret", F.lit(1), F.col("at")).alias("prefix"),
                          F.substr("secret", F.col("at") + 1, F.lit(1)).alias("symbol"))
-                .agg(F.count(F.lit(1)).alias("n")).groupBy("kind", "prefix")
+                .agg(F.count(F.lit(1)).alias("n")).groupBy("group", "prefix")
                 .agg(F.sum("n").alias("n"), F.collect_list(F.struct("symbol", "n")).alias("symbols")))
-    size = F.create_map(*[F.lit(value) for pair in sizes.items() for value in pair])[F.col("kind")]
-    trees: dict[int, dict[str, dict[str, int]]] = {kind: {} for kind in sizes}
+    size = F.create_map(*[F.lit(value) for pair in sizes.items() for value in pair])[F.col("group")]
+    trees: dict[int, dict[str, dict[str, int]]] = {group: {} for group in sizes}
     for row in branches.where(F.col("n") * BRANCHES >= size).collect():
-        trees[row.kind][row.prefix] = {s.symbol: s.n for s in row.symbols}
-    automata = {kind: Automaton(tree) for kind, tree in sorted(trees.items())}
+        trees[row.group][row.prefix] = {s.symbol: s.n for s in row.symbols}
+    automata = {group: Automaton(tree) for group, tree in sorted(trees.items())}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left: Counter = Counter()
         for batch in batches:
-            for kind, secret in zip(batch["kind"].to_pylist(), batch["secret"].to_pylist()):
-                left.update((kind, *step) for step in automata[kind].steps(secret))
-        rows = [{"kind": kind, "state": state, "symbol": symbol, "n": n} for (kind, state, symbol), n in left.items()]
+            for group, secret in zip(batch["group"].to_pylist(), batch["secret"].to_pylist()):
+                left.update((group, *step) for step in automata[group].steps(secret))
+        rows = [{"group": group, "state": state, "symbol": symbol, "n": n} for (group, state, symbol), n in left.items()]
         if rows:
             yield pa.RecordBatch.from_pylist(rows)
 
-    counts: dict[int, list[dict[str, int]]] = {kind: [{} for _ in a.counts] for kind, a in automata.items()}
-    left = secrets.mapInArrow(run, "kind long, state long, symbol string, n long")
-    for kind, state, symbol, n in left.groupBy("kind", "state", "symbol").agg(F.sum("n")).collect():
-        counts[kind][state][symbol] = n
-    for kind, automaton in automata.items():
-        automaton.weigh(counts[kind])
+    counts: dict[int, list[dict[str, int]]] = {group: [{} for _ in a.counts] for group, a in automata.items()}
+    left = secrets.select("group", "secret").mapInArrow(run, "group long, state long, symbol string, n long")
+    for group, state, symbol, n in left.groupBy("group", "state", "symbol").agg(F.sum("n")).collect():
+        counts[group][state][symbol] = n
+    for group, automaton in automata.items():
+        automaton.weigh(counts[group])
     return automata
 
 
 def learn_formats(docs: DataFrame) -> Formats:
     """One automaton for each pattern kind, from all distinct secrets of it in
-    ``docs`` (of long ones, the first 256 symbols).
+    ``docs``, and a background from all other strings.
 
-    A fifth of them is held out, and all of these set the margin, against all
-    ordinary strings of the texts held out for that.  Only counts reach the driver:
-    of frequent prefixes, of symbols by state, of symbol triples and of scores.
-    Kinds without secrets have no automaton.
+    The margin is set on all of these too, each scored by models that were
+    learned without its fold.  Only counts reach the driver: of frequent
+    prefixes, of symbols by state, of symbol triples and of scores.  Kinds
+    without secrets have no automaton.
     """
     @F.pandas_udf("array<struct<kind int, secret string>>")
     def labelled(texts: pd.Series) -> pd.Series:
-        return pd.Series([[{"kind": k, "secret": s[:256]} for _, k, _, s in pattern_spans(t or "")]
+        return pd.Series([[{"kind": k, "secret": s} for _, k, _, s in pattern_spans(t or "")]
                           for t in texts], dtype=object)
 
-    found = docs.select(F.explode(labelled("text")).alias("f")).select("f.*").distinct().persist()
+    found = (docs.select(F.explode(labelled("text")).alias("f")).select("f.*").distinct()
+             .withColumn("fold", F.pmod(F.xxhash64("secret"), F.lit(FOLDS)).cast("int")).persist())
+    strings = ordinary_strings(docs).persist(StorageLevel.DISK_ONLY)
     try:
-        held_out = F.xxhash64("secret") % 5 == 0
-        sizes = {row.kind: (row.n, row.trained) for row in found.groupBy("kind").agg(
-            F.count(F.lit(1)).alias("n"), F.count_if(~held_out).alias("trained")).collect()}
-        if not sizes:
+        in_fold = {(row.kind, row.fold): row.n for row in found.groupBy("kind", "fold").agg(F.count(F.lit(1)).alias("n")).collect()}
+        if not in_fold:
             return Formats([], Background({}))
-        few = F.col("kind").isin([kind for kind, (n, _) in sizes.items() if n < FEW])
-        automata = learn_automata(found.where(few | ~held_out), {kind: n if n < FEW else trained for kind, (n, trained) in sizes.items()})
-        formats = Formats(list(automata.values()), Background({row["item"]: row["n"] for row in ordinary_strings(docs).collect()}))
-        step = F.pandas_udf(lambda secrets: secrets.map(formats.step), "long")
-        secrets = found.where(few | held_out).groupBy(step("secret").alias("step")).agg(F.count(F.lit(1)).alias("n")).collect()
-        formats.margin = best_margin({row["step"]: row["n"] for row in secrets},
-                                     {int(row["item"]): row["n"] for row in ordinary_strings(docs, formats).collect()})
+        totals: Counter = Counter()
+        for (kind, _), n in in_fold.items():
+            totals[kind] += n
+        few = [kind for kind, n in totals.items() if n < FEW]
+        # Models 0 to FOLDS - 1 lack the fold of that number, the last one lacks none.
+        sizes = {model * len(KINDS) + kind: n - (0 if kind in few else in_fold.get((kind, model), 0))
+                 for model in range(FOLDS + 1) for kind, n in totals.items()}
+        teaches = F.filter(F.sequence(F.lit(0), F.lit(FOLDS)), lambda model: F.col("kind").isin(few) | (model != F.col("fold")))
+        automata = learn_automata(found.select("kind", "secret", F.explode(teaches).alias("model")).select(
+            (F.col("model") * len(KINDS) + F.col("kind")).alias("group"), "secret"), {group: n for group, n in sizes.items() if n})
+        triples = count_triples(strings)
+        *models, formats = [
+            Formats([automaton for group, automaton in automata.items() if group // len(KINDS) == model],
+                    Background(sum((counts for fold, counts in enumerate(triples) if fold != model), Counter())))
+            for model in range(FOLDS + 1)]
+        formats.margin = best_margin(count_scores(found.select("fold", F.col("secret").alias("word"), F.lit(1).alias("n")), models),
+                                     count_scores(strings.where(~F.col("word").rlike("^[0-9]+$")), models))
         return formats
     finally:
         found.unpersist()
+        strings.unpersist()
 
 
 def format_spans(text: str, taken: list[tuple], formats: Formats) -> list[tuple[int, int, int, str]]:

@@ -300,11 +300,23 @@ def test_formats_count_every_labelled_secret(spark):
             for i in range(3000)]
     table = spark.createDataFrame([(f"plain words {i} before it, token = {key} and after",) for i, key in enumerate(made)], "text string")
     automaton, = credentials.learn_formats(table).automata
-    # Each string ends once; about a fifth is held out.
-    assert 2300 < sum(counts.get(credentials.END, 0) for counts in automaton.counts) < 2500
+    # Each string ends once.
+    assert sum(counts.get(credentials.END, 0) for counts in automaton.counts) == 3000
     assert automaton.bits("zq-" + "4071" * 5) < automaton.bits("qz-" + "4071" * 5) - 5
 
 
+def test_margin_and_background_come_from_all_texts(spark, monkeypatch):
+    # Invented credentials.
+    random.seed(7)
+    rows = [(f"gardens {i} windows, token = {random.getrandbits(100):025X} between",) for i in range(200)]
+    given, best = [], credentials.best_margin
+    monkeypatch.setattr(credentials, "best_margin", lambda *scores: given.extend(scores) or best(*scores))
+    formats = credentials.learn_formats(spark.createDataFrame(rows, "text string"))
+    # Three other strings in each text.
+    assert [sum(scores.values()) for scores in given] == [200, 600]
+    assert formats.background.counts["ard"] == formats.background.counts["dow"] == 200
+
+
 def test_covering_masks_find_every_near_pair():
     masks = simhash.covering_masks(3)
     random.seed(1)
