@@ -105,6 +105,12 @@ def test_spread_only_touches_coarse_inputs(spark):
     assert sorted(r.id for r in spread(coarse, 8).collect()) == list(range(100))
 
 
+def test_spread_leaves_tables_that_fill_most_cores(spark):
+    from starmart.runtime import spread
+    most = spark.range(100).coalesce(1).repartition(7)
+    assert spread(most, 8) is most
+
+
 def test_clean_votes_are_not_multiplied(spark):
     raw = raw_tables(spark)
     clean = lambda audience, counties: sorted(map(tuple, clean_votes(raw.ballots, raw.performers, audience, counties).collect()), key=str)
