@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.runtime import lookup_side
 
 # Aggregates that can be computed in two steps (per fact-key group first, then
 # per report group) and how the second step combines the first.
@@ -43,11 +44,9 @@ class Star:
         raise KeyError(f"no fact or dimension column named {column!r}")
 
     def _dim_side(self, name: str, columns: Sequence[str]) -> DataFrame:
-        # Only the key and the needed attributes are read.  The planner
-        # broadcasts the side when its size estimate is under
-        # spark.sql.autoBroadcastJoinThreshold and shuffles otherwise.
+        # Only the key and the needed attributes are read.
         dim = self.dimensions[name]
-        return dim.df.select(dim.key, *[c for c in dict.fromkeys(columns) if c != dim.key])
+        return lookup_side(dim.df.select(dim.key, *[c for c in dict.fromkeys(columns) if c != dim.key]))
 
     def join(self, names: Sequence[str], fact: DataFrame | None = None) -> DataFrame:
         """The fact inner-joined to each named dimension on its key."""

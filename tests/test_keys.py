@@ -40,3 +40,13 @@ def test_lookup_broadcast_only_after_a_size_check(spark):
     dim = spark.range(5).select(F.col("id").alias("k"), (F.col("id") * 10).alias("sk"))
     out = lookup_key(fact, dim, "k", "sk", broadcast_max_rows=100)
     assert out.where(F.col("sk").isNotNull()).count() == 5
+
+
+def test_long_tables_are_not_sorted_for_a_lookup(spark, capsys):
+    fact = spark.range(10).select(F.col("id").alias("k"))
+    dim = spark.range(5).select(F.col("id").alias("k"), (F.col("id") * 10).alias("sk"))
+    out = lookup_key(fact, dim, "k", "sk", broadcast_max_rows=1, unique=True)
+    out.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+    assert out.where(F.col("sk").isNotNull()).count() == 5
