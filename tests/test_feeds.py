@@ -125,6 +125,16 @@ def test_late_alerts_once_each(spark, feed, tmp_path):
     assert alerts.count() == alerts.select("ballot_id").distinct().count() > 0
 
 
+def test_a_batch_is_stored_before_it_is_used(spark, feed, tmp_path):
+    current = ballot_plans.latest_ballot_versions(feed).limit(100).checkpoint()
+    table = str(tmp_path / "current")
+    new, old = streams._stored_batch(current, table, 0)
+    assert old is None and new.count() == 100
+    assert all("/batch_id=0/" in path for path in new.inputFiles())
+    _, old = streams._stored_batch(current.limit(10), table, 1)
+    assert old.count() == 10
+
+
 def test_streamed_documents_match_one_pass_over_current_versions(spark, feed, tmp_path):
     from starmart.plans import voting
     from starmart.sources.tables import read_raw_tables
