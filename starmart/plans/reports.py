@@ -219,13 +219,17 @@ def income_by_mode(star: Star) -> DataFrame:
 
 def participant_vote_stats(star: Star) -> DataFrame:
     """Per participant: facts, non-NULL votes, mean vote, distinct
-    supporters and editions."""
+    supporters and editions.
+
+    Supporters are counted on their own, from distinct pairs of keys.  Two
+    distinct counts in one aggregation would hold every fact three times.
+    """
     stats = star.aggregate(
         ["participant_name"],
         {"fact_count": ("count", "*"), "vote_count": ("count", "vote"),
-         "_vote_sum": ("sum", "vote"), "supporters": ("count_distinct", "viewer_id"),
-         "editions": ("count_distinct", "edition_year")})
-    return stats.select(
+         "_vote_sum": ("sum", "vote"), "editions": ("count_distinct", "edition_year")})
+    supporters = star.aggregate(["participant_name"], {"supporters": ("count_distinct", "viewer_id")})
+    return stats.join(supporters, "participant_name").select(
         "participant_name", "fact_count", "vote_count",
         (F.col("_vote_sum") / F.col("vote_count")).cast("double").alias("mean_vote"),
         F.col("supporters").cast("long"), F.col("editions").cast("long"))

@@ -72,6 +72,11 @@ def test_plans_have_no_python_and_no_cartesian_product(spark, capsys):
         assert "Python" not in plan and "Cartesian" not in plan and "BroadcastNestedLoop" not in plan
 
 
+def test_participant_stats_hold_each_fact_once(spark, capsys):
+    star = star_build.ensure_star(spark, SAMPLE, jobs.output_root(spark)).star(spark)
+    assert "Expand" not in plan_of(reports.participant_vote_stats(star), capsys)
+
+
 def test_edition_filters_prune_fact_partitions(spark, capsys):
     tables = star_build.ensure_star(spark, SAMPLE, jobs.output_root(spark))
     star = tables.star(spark)
