@@ -35,7 +35,7 @@ from starmart.llm.text import lower_words
 ORDERS = (2, 4)
 PREDICTORS = len(ORDERS) + 2
 # The table grows with the vocabulary of the training texts, up to what a task may
-# hold (8 bytes a slot).  Beyond that, rare contexts share slots.
+# hold (4 bytes a slot).  Beyond that, rare contexts share slots.
 SLOTS_PER_WORD = 128
 MOST_SLOTS = 1 << 25
 # Contexts do not reach across stretches of a text.  A stretch's arrays fit a cache.
@@ -55,8 +55,10 @@ _LETTERS = np.random.default_rng(42).integers(1, 1 << 63, 256, np.uint64)
 # often the context was seen in 5 levels.
 _STEPS, _LEVELS = 51, 5
 _LOGITS = np.tile(np.linspace(-10, 10, _STEPS, dtype=np.float32), _LEVELS)
-_LEVEL = np.repeat(np.arange(_LEVELS, dtype=np.uint8), _STEPS)
 _CELLS = 193  # of the adaptive map, from -12 to 12
+# Of 32 bits, counts of zeros and of ones have one half each.  They are halved when
+# they reach 2^15, and less than 2^14 come before the next look at them.
+_FULL = np.uint32(0x80008000)
 
 
 def _powers(base: int) -> np.ndarray:
@@ -92,7 +94,7 @@ class ByteCode:
             heapq.heappush(heap, (sides[0][0] + sides[1][0], 256 + node, sides[0][2] + sides[1][2]))
         lengths = np.array([len(path) for path in paths])
         steps = np.array([step for path in paths for step in reversed(path)])
-        return cls(lengths, np.cumsum(lengths) - lengths, steps[:, 0], steps[:, 1])
+        return cls(lengths, np.cumsum(lengths) - lengths, steps[:, 0].copy(), steps[:, 1].copy())
 
 
 def stretches(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -128,24 +130,39 @@ def contexts(data: np.ndarray, starts: np.ndarray, slots: int) -> list[np.ndarra
     before = np.maximum(word[np.maximum(word - 1, 0)], first)
     # Hashes of all stretches of bytes follow from running sums.
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_LETTERS[data] * _POWERS[:len(data)], out=sums[1:])
+    np.cumsum(_LETTERS.take(data) * _POWERS[:len(data)], out=sums[1:])
     seen = [*(np.maximum(place - order, first) for order in ORDERS), word, before]
     out = []
     for predictor, start in enumerate(seen):
-        hashed = ((sums[:-1] - sums[start]) * _INVERSES[start] + np.uint64(predictor + 1)) * _MIX
+        # Places are in range; "clip" only spares a second look at them.
+        hashed = sums[:-1] - sums.take(start, mode="clip")
+        hashed = (hashed * _INVERSES.take(start, mode="clip") + np.uint64(predictor + 1)) * _MIX
         hashed = (hashed ^ (hashed >> np.uint64(32))) * _MIX >> np.uint64(32)
-        out.append((hashed * np.uint64(slots - 255) >> np.uint64(32)).astype(np.int64))
+        out.append((hashed * np.uint64(slots - 255) >> np.uint64(32)).view(np.int64))
     return out
 
 
 def _evidence(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     logits = np.log((ones + np.float32(0.02)) / (zeros + np.float32(0.02)))
     step = np.round((np.clip(logits, -10, 10) + 10) * ((_STEPS - 1) / 20)).astype(np.uint8)
+    seen = zeros + ones
     for least in (1, 2, 5, 33):
-        step += (zeros + ones >= least) * np.uint8(_STEPS)
+        step += (seen >= least).view(np.uint8) * np.uint8(_STEPS)
     return step
 
 
+def _halves(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (counts & np.uint32(0xFFFF)).astype(np.float32), (counts >> np.uint32(16)).astype(np.float32)
+
+
+def _level(evidence: np.ndarray) -> np.ndarray:
+    """How often the context was seen, of some evidence."""
+    level = np.zeros(len(evidence), np.uint8)
+    for least in range(_STEPS, _STEPS * _LEVELS, _STEPS):
+        level += (evidence >= least).view(np.uint8)
+    return level
+
+
 _UNSEEN = int(_evidence(np.zeros(1, np.float32), np.zeros(1, np.float32))[0])
 
 
@@ -181,26 +198,30 @@ class Mixer:
 
     def bits_of(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The byte that each bit belongs to, its branch and its value."""
-        lengths = self.code.lengths[data]
+        lengths = self.code.lengths.take(data)
         byte = np.repeat(np.arange(len(data)), lengths)
-        step = np.arange(len(byte)) + (self.code.starts[data] - np.cumsum(lengths) + lengths)[byte]
-        return byte, self.code.nodes[step], self.code.bits[step]
+        step = np.arange(len(byte)) + np.repeat(self.code.starts.take(data) - np.cumsum(lengths) + lengths, lengths)
+        return byte, self.code.nodes.take(step, mode="clip"), self.code.bits.take(step, mode="clip")
 
-    def mix(self, evidence: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        gate = _LEVEL[evidence[-2]] * np.uint8(_LEVELS) + _LEVEL[evidence[-1]]
+    def mix(self, evidence: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The mixed prediction of each bit, and the shares that it is made of."""
+        gate = _level(evidence[-2]) * np.uint8(_LEVELS) + _level(evidence[-1])
         row = gate.astype(np.int64) * len(_LOGITS)
+        cells = [row + found for found in evidence]
         mixed = np.zeros(len(gate), np.float32)
-        for shares, found in zip(self.shares, evidence):
-            mixed += shares.take(row + found)
-        return mixed, gate
+        for shares, cell in zip(self.shares, cells):
+            mixed += shares.take(cell, mode="clip")
+        return mixed, cells
 
     def log10_chances(self, texts: pa.Array) -> np.ndarray:
         """The log10 probability of each text."""
         out = np.zeros(len(texts))
         for data, starts, owners in stretches(texts):
             byte, node, value = self.bits_of(data)
-            mixed, _ = self.mix([self.table.take(seen.take(byte) + node) for seen in contexts(data, starts, len(self.table))])
-            costs = self.costs.take((value * 255 + node) * _CELLS + _cells(mixed))
+            lengths = self.code.lengths.take(data)
+            mixed, _ = self.mix([self.table.take(np.repeat(seen, lengths) + node, mode="clip")
+                                 for seen in contexts(data, starts, len(self.table))])
+            costs = self.costs.take((value * 255 + node) * _CELLS + _cells(mixed), mode="clip")
             np.add.at(out, owners, np.add.reduceat(costs, np.searchsorted(byte, starts)))
         return out
 
@@ -208,16 +229,35 @@ class Mixer:
         """Correct the weights by the errors of some bits at a time."""
         for start in range(0, len(node), at_once):
             part = slice(start, start + at_once)
-            found = [e[part] for e in evidence]
-            mixed, gate = self.mix(found)
+            mixed, cells = self.mix([e[part] for e in evidence])
             np.add.at(self.outcomes.reshape(-1), (value[part] * 255 + node[part]) * _CELLS + _cells(mixed), 1.0)
             error = value[part] - 1 / (1 + np.exp(-mixed))
+            bits, *errors = (np.bincount(cell, weight, self.shares[0].size).reshape(-1, len(_LOGITS))
+                             for cell, weight in zip([cells[0], *cells], [None, *[error] * PREDICTORS]))
             # Gates take the mean over their bits; rare ones move less.
-            share = RATE / (np.bincount(gate, minlength=_LEVELS * _LEVELS) + 16)
-            for weights, e in zip(self.weights, found):
-                weights += share * np.bincount(gate, error * _LOGITS[e], len(weights))
+            share = RATE / (bits.sum(axis=1) + 16)
+            for weights, wrong in zip(self.weights, errors):
+                weights += share * (wrong @ _LOGITS.astype(np.float64))
             self._weigh()
 
+    def count(self, data: np.ndarray, starts: np.ndarray, counts: np.ndarray, at_once: int = 4096) -> None:
+        """Learn from some stretches by the ``counts`` so far, and then add their
+        bits to these: zeros in the low half of a slot, ones in the high half."""
+        byte, node, value = self.bits_of(data)
+        lengths, evidence = self.code.lengths.take(data), []
+        slots = [np.repeat(first, lengths) + node for first in contexts(data, starts, len(counts))]
+        for slot in slots:
+            found = counts.take(slot, mode="clip")
+            evidence.append(_evidence(*_halves(found)))
+            if np.bitwise_or.reduce(found) & _FULL:
+                # Large counts are halved in pairs, which keeps their ratio; none gets 0.
+                full = np.unique(slot[found & _FULL > 0])
+                counts[full] -= counts[full] >> np.uint32(1) & ~_FULL
+        self.learn(node, value, evidence, at_once)
+        more = np.array([1, 1 << 16], np.uint32).take(value)
+        for slot in slots:
+            np.add.at(counts, slot, more)
+
 
 def count_words(docs: DataFrame) -> DataFrame:
     """How often training texts have each word: word, n (0 for words that only
@@ -279,30 +319,20 @@ def train(texts: DataFrame, byte_counts: np.ndarray, distinct: int) -> Mixer:
     code = ByteCode.of(byte_counts)
     slots = min(MOST_SLOTS, (distinct * SLOTS_PER_WORD // _SLICE + 1) * _SLICE)
 
-    one = np.uint32(1)
-
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Zeros and ones of a slot lie side by side.
-        counts = np.zeros(2 * slots, np.uint32)
+        counts = np.zeros(slots, np.uint32)
         model, learned = Mixer.new(code, counts), 0
         for batch in batches:
             for data, starts, _ in stretches(batch["text"]):
-                byte, node, value = model.bits_of(data)
-                seen, outcome = [2 * first for first in contexts(data, starts, slots)], 2 * node + value
-                pairs = [counts.reshape(-1, 2).take((first[byte] >> 1) + node, axis=0).astype(np.float32) for first in seen]
-                model.learn(node, value, [_evidence(pair[:, 0], pair[:, 1]) for pair in pairs])
-                for first in seen:
-                    np.add.at(counts, first.take(byte) + outcome, one)
+                # Weights that are nearly settled are corrected less often.
+                model.count(data, starts, counts, 4096 if learned < 1024 else 1 << 14)
                 learned += 1
         if learned:
             # Weights count by how much they have learned from.
             known = np.concatenate([[learned], learned * model.weights.ravel(), model.outcomes.ravel()])
             yield pa.RecordBatch.from_arrays([pa.array([-1], pa.int32()), pa.array([known.tobytes()])], ["slice", "counts"])
-            for at, part in enumerate(counts.reshape(-1, _SLICE, 2)):
-                # Large counts are scaled down in pairs, which keeps their ratio.
-                scale = np.maximum(part.max(axis=1, keepdims=True) / np.float32(65535), 1)
-                packed = _packed(np.ceil(part / scale).astype(np.uint16))
-                yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([packed])], ["slice", "counts"])
+            for at, part in enumerate(counts.reshape(-1, _SLICE)):
+                yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([_packed(part)])], ["slice", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
@@ -361,15 +391,20 @@ def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
     @F.arrow_udf("n_tokens long, n_bytes long, n_known long, base double, score double,"
                  " rare array<struct<word binary, times long>>")
     def measure(texts: pa.Array) -> pa.Array:
-        known, rows = common.value, []
-        for text, score in zip(texts, shared.value.log10_chances(texts).tolist()):
-            words = [*lower_words(text.as_py()), _END]
-            bases = [known[word] for word in words if word in known]
-            rare = Counter(word for word in words if word not in known)
-            rows.append({"n_tokens": len(words), "n_bytes": sum(map(len, words)) + len(words), "n_known": len(bases),
-                         "base": math.fsum(bases), "score": score,
-                         "rare": [{"word": word, "times": times} for word, times in rare.items()]})
-        return pa.array(rows, kind)
+        known, made = common.value, [pa.array([], kind)]
+        # Rare words take far more memory in Python than in Arrow, so only those of
+        # some texts are held at a time.
+        for start in range(0, len(texts), 100):
+            some, rows = texts.slice(start, 100), []
+            for text, score in zip(some, shared.value.log10_chances(some).tolist()):
+                words = [*lower_words(text.as_py()), _END]
+                bases = [known[word] for word in words if word in known]
+                rare = Counter(word for word in words if word not in known)
+                rows.append({"n_tokens": len(words), "n_bytes": sum(map(len, words)) + len(words), "n_known": len(bases),
+                             "base": math.fsum(bases), "score": score,
+                             "rare": [{"word": word, "times": times} for word, times in rare.items()]})
+            made.append(pa.array(rows, kind))
+        return pa.concat_arrays(made)
 
     measured = keyed.select("doc_id", "train", "row", measure("text").alias("m")).checkpoint(eager=True)
     rare = measured.select("row", F.posexplode("m.rare").alias("place", "r")).select("row", "place", "r.*")

@@ -188,6 +188,21 @@ def test_weights_learn_from_every_training_bit(spark):
     assert model.outcomes.sum() == (spelled * model.code.lengths).sum()
 
 
+def test_counts_of_very_frequent_contexts_keep_their_ratio():
+    """Both counts of a slot share 32 bits, which very frequent contexts would overflow."""
+    letters = np.where(np.random.default_rng(3).random(150_000) < 0.75, ord("a"), ord("b")).astype(np.uint8)
+    data = np.stack([letters, np.full(len(letters), 32, np.uint8)], axis=1).ravel()
+    model = language_model.Mixer.new(language_model.ByteCode.of(np.bincount(data, minlength=256)), np.zeros(1, np.uint8))
+    counts = np.zeros(1 << 18, np.uint32)
+    for start in range(0, len(data), language_model.STRETCH):
+        model.count(data[start:start + language_model.STRETCH], np.array([0]), counts)
+    first = np.array([ord("a")], np.uint8)
+    _, node, value = model.bits_of(first)
+    found = int(counts[language_model.contexts(first, np.array([0]), len(counts))[2][0] + node[-1]])
+    seen = found & 0xFFFF, found >> 16
+    assert sum(seen) > 1 << 14 and seen[value[-1]] / sum(seen) == pytest.approx(0.75, abs=0.02)
+
+
 def test_spelled_bits_are_a_distribution():
     """The chances of all bytes that can follow a context add up to one."""
     code = language_model.ByteCode.of(np.arange(256) ** 2)
